@@ -76,3 +76,36 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of input table ``name`` inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers.
+
+    Operators that run Python on the executors (chunking, caller models,
+    vector blocks) call this.  When the package is already installed on the
+    executors it is harmless; otherwise the package is zipped once per
+    application into the shared folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_root(spark)}/spark-triage/code-{app}"
+    if target.startswith("file:"):
+        target = target[len("file:") :]
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "spark_triage.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _shipped.add(app)

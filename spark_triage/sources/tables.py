@@ -89,9 +89,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def write_metrics(df: DataFrame, path: str) -> None:
     """Write metric rows; each (event_date, batch_id) partition present in
-    ``df`` is replaced, all others are kept."""
+    ``df`` is replaced, all others are kept.  Rows are first grouped by
+    partition so that each partition is written by one task (one file, not
+    one file per task and partition)."""
     (
         df.select([f.name for f in METRICS_SCHEMA.fields] + [c for c in df.columns if c == "window_end"])
+        .repartition("event_date", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")
