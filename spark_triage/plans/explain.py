@@ -46,14 +46,14 @@ def generate_insight(spark: SparkSession, tables_dir: str, model: explain.ModelF
     return answers.checkpoint(eager=True)
 
 
-def spike_prompts(spikes: DataFrame, kb: DataFrame) -> DataFrame:
-    """For spike windows with evidence: the retrieved context and the prompt
-    (``window_start, evidence, context, prompt`` plus the spike columns)."""
-    hits = knowledge.search_chunks(spikes, kb, key="window_start", text="evidence").join(
+def spike_prompts(spikes: DataFrame, kb: DataFrame, key: str = "window_start") -> DataFrame:
+    """For spikes with evidence (one row per ``key``): the retrieved context
+    and the prompt, added to the spike columns."""
+    hits = knowledge.search_chunks(spikes, kb, key=key, text="evidence").join(
         kb.select("doc_id", "chunk_index", F.col("text").alias("document")), ["doc_id", "chunk_index"], "left"
     )
-    ctx = retrieval.context_text(hits, "window_start")
-    with_ctx = spikes.join(ctx, "window_start", "left").withColumn("context", F.coalesce("context", F.lit("")))
+    ctx = retrieval.context_text(hits, key)
+    with_ctx = spikes.join(ctx, key, "left").withColumn("context", F.coalesce("context", F.lit("")))
     return explain.render_prompt(with_ctx)
 
 
