@@ -199,6 +199,19 @@ def similarity_top_k(spark: SparkSession, tables_dir: str, k: int = config.RETRI
     return retrieval.nearest(queries, retrieval.candidate_chunks(chunks, collections), k=k)
 
 
+def similarity_top_k_approx(
+    spark: SparkSession, tables_dir: str, k: int = config.RETRIEVED_CHUNKS, exact_below: int = 5000, probe_fraction: float = 0.1
+) -> DataFrame:
+    """Nearest chunks through an inverted-file index with bound-based list
+    pruning for large collections (smaller ones are searched directly);
+    distances are exact."""
+    collections, chunks = _store_tables(spark, tables_dir)
+    queries = retrieval.servable(_requests(spark, tables_dir), collections)
+    return retrieval.approximate_nearest(
+        queries, retrieval.candidate_chunks(chunks, collections), k=k, exact_below=exact_below, probe_fraction=probe_fraction
+    ).select("query_id", "rank", "chunk_id", "distance")
+
+
 def retrieval_query_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that cannot be served, with the reason."""
     collections, _ = _store_tables(spark, tables_dir)
