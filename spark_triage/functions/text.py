@@ -25,16 +25,21 @@ def hashed_terms(text: Column, dim: int = DEFAULT_DIM) -> Column:
     Each token adds 1 to element (first 8 hex digits of the MD5 of its UTF-8
     bytes, read unsigned) mod ``dim``.  Whole-number counts keep dot products
     exact.  A text without tokens gives zeros; a null text gives null.
+
+    The bucket ids are folded into the counts in a single ``aggregate`` pass,
+    so the tokens are hashed once per text (a counting lambda per bucket
+    would re-evaluate the tokenisation for every bucket).
     """
     buckets = F.transform(
         tokens(text),
-        lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long"), F.lit(dim)),
+        lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long"), F.lit(dim)).cast("int"),
     )
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("float"),
+    counts = F.aggregate(
+        buckets,
+        F.array_repeat(F.lit(0), dim),
+        lambda acc, b: F.transform(acc, lambda x, i: x + F.when(i == b, 1).otherwise(0)),
     )
-    return F.when(text.isNotNull(), counts)
+    return F.when(text.isNotNull(), F.transform(counts, lambda x: x.cast("float")))
 
 
 def alert_key(prefix: str, window_start: Column) -> Column:
