@@ -4,6 +4,11 @@ Accepted, exactly: ``YYYY-MM-DD``, then ``T`` or one space, then
 ``HH:MM:SS``, optionally ``.`` and 1 to 6 fraction digits, optionally ``Z``
 or a ``+HH:MM`` / ``-HH:MM`` offset.  No offset means UTC.  Anything else,
 including impossible dates and times, gives null instead of an error.
+
+One regular-expression pass rewrites an accepted text into a fixed-width
+form ``YYYY-MM-DD HH:MM:SS.ffffff000000|offset``; the fields are then plain
+substrings.  A text that does not match is left unchanged by the rewrite,
+which is how it is recognised.
 """
 
 from __future__ import annotations
@@ -13,32 +18,25 @@ from pyspark.sql import functions as F
 
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(?:\.([0-9]{1,6}))?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:\.(?<frac>[0-9]{1,6}))?(?<zone>Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
+_CANONICAL = "$1-$2-$3 $4:$5:$6.${frac}000000|${zone}"
 
 
 def parse_event_time(text: Column) -> Column:
     """TIMESTAMP in UTC, or null when ``text`` is not an accepted form."""
-    p = EVENT_TIME_PATTERN
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, p, i)
-
-    fraction = F.rpad(part(7), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    local = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    offset = part(8)
-    offset_minutes = F.when((offset == "") | (offset == "Z"), F.lit(0)).otherwise(
-        F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int"))
+    canon = F.regexp_replace(text, EVENT_TIME_PATTERN, _CANONICAL)
+
+    def num(pos: int, length: int) -> Column:
+        return F.substring(canon, pos, length).try_cast("int")
+
+    seconds = F.concat(F.substring(canon, 18, 2), F.lit("."), F.substring(canon, 21, 6)).try_cast("decimal(8,6)")
+    local = F.try_make_timestamp(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds, F.lit("UTC"))
+    zone = F.substring_index(canon, "|", -1)
+    offset_minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
+        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
     )
     instant = F.timestamp_micros(F.unix_micros(local) - offset_minutes.cast("long") * F.lit(60_000_000))
-    return F.when(text.rlike(p) & (part(6).cast("int") < 60) & local.isNotNull(), instant)
+    matched = canon != text
+    return F.when(matched & (num(18, 2) < 60) & local.isNotNull(), instant)
