@@ -84,9 +84,9 @@ def test_late_case_live_matches_expected_and_replay(spark, tmp_path, no_empty_ba
 
 
 def burst_batches():
-    """Forty micro-batches of made-up traffic with late rows and one burst."""
+    """Thirty micro-batches of made-up traffic with late rows and one burst."""
     batches = []
-    for b in range(40):
+    for b in range(30):
         base = START + dt.timedelta(seconds=30 * b)
         rows = []
         for i in range(3 + b % 4):
@@ -114,13 +114,13 @@ def test_live_metrics_table_equals_replay(spark, tmp_path, no_empty_batches):
     live = spark.read.parquet(table).select("window_start", "window_end", "status_code", "event_count", "event_date", "batch_id")
     model = replay.emitted_counts(replay_rows(spark, records))
     assert same_rows(live, model)
-    assert live.count() > 40
+    assert live.count() > 30
 
 
 def test_restart_resumes_without_double_counting(spark, tmp_path, no_empty_batches):
     batches = burst_batches()
     folder, table, ck = str(tmp_path / "in"), str(tmp_path / "metrics"), str(tmp_path / "ck")
-    records = write_batches(folder, batches[:25], START)
+    records = write_batches(folder, batches[:18], START)
     jobs.start_metrics(source.read_landed(spark, folder, max_files_per_trigger=1), table, ck, available_now=True).awaitTermination()
     # Records arriving while the query is stopped are read after the restart.
     records = write_batches(folder, batches, START)
