@@ -99,7 +99,6 @@ def chunk_documents(
 ) -> DataFrame:
     """One row per chunk: ``doc_id, chunk_index, text``.  Documents without
     chunks (empty or blank) contribute no rows."""
-
     config.ship_package(docs.sparkSession)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))

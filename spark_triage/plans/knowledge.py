@@ -97,7 +97,6 @@ def knowledge_base_rows(files: DataFrame, collection: str, model=None) -> DataFr
 
 def as_store_rows(rows: DataFrame, collection_id: str, owner: str = "spark-triage", dim: int = DEFAULT_DIM):
     """(collections, chunks) rows of the store for one built collection."""
-    spark = rows.sparkSession
     meta = F.to_json(F.struct(F.lit(DEFAULT_EMBEDDER).alias("embedder"), F.lit(dim).alias("dim"), F.lit(owner).alias("owner")))
     coll = rows.limit(1).select(F.lit(collection_id).alias("collection_id"), F.col("collection").alias("name"), meta.alias("cmetadata"))
     chunks = rows.select(
@@ -107,7 +106,6 @@ def as_store_rows(rows: DataFrame, collection_id: str, owner: str = "spark-triag
         F.col("text").alias("document"),
         F.to_json(F.struct(F.col("doc_id").alias("source"), F.col("chunk_index").alias("chunk"))).alias("cmetadata"),
     )
-    del spark
     return coll, chunks
 
 

@@ -144,3 +144,10 @@ SELECT window_start, window_end, status_code, count(*) AS event_count, DATE '202
 FROM win WHERE window_start >= TIMESTAMP '2026-02-03 00:00:00' AND window_start < TIMESTAMP '2026-02-04 00:00:00'
 GROUP BY ALL
 """
+
+ALERT_BACKFILL_SQL = DECODED_LOGS_SQL + _WINDOWED + """
+SELECT sha256('storefront:' || strftime(f.window_start, '%Y-%m-%d %H:%M:%S')) AS alert_id, f.window_end AS alert_time,
+       f.total_count, f.error_count, f.error_rate, e.evidence, CAST(NULL AS VARCHAR) AS insight_text, CAST(NULL AS VARCHAR) AS error
+FROM firing f JOIN evidence e USING (window_start)
+WHERE sha256('storefront:' || strftime(f.window_start, '%Y-%m-%d %H:%M:%S')) NOT IN (SELECT alert_id FROM saved_alerts)
+"""

@@ -89,12 +89,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def write_metrics(df: DataFrame, path: str) -> None:
     """Write metric rows; each (event_date, batch_id) partition present in
-    ``df`` is replaced, all others are kept.  Rows are first grouped by
-    partition so that each partition is written by one task (one file, not
-    one file per task and partition)."""
+    ``df`` is replaced, all others are kept.
+
+    Rows are grouped by table partition so that each is written by one task
+    (one file, not one per task and partition).  The task count is the
+    number of table partitions, capped at the cluster's parallelism, so a
+    backfill of many batches writes in parallel and a single micro-batch
+    stays one small task."""
+    parts = df.select("event_date", "batch_id").distinct().count()
+    tasks = max(1, min(parts, df.sparkSession.sparkContext.defaultParallelism))
     (
         df.select([f.name for f in METRICS_SCHEMA.fields] + [c for c in df.columns if c == "window_end"])
-        .repartition("event_date", "batch_id")
+        .repartition(tasks, "event_date", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")

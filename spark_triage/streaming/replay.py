@@ -24,14 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_triage import config
-from spark_triage.functions.text import alert_key, batch_alert_key
+from spark_triage.functions.text import batch_alert_key
 from spark_triage.operators import detect
 from spark_triage.operators.ordering import with_global_rank
 from spark_triage.streaming.jobs import batch_spikes, closed_window_spikes
 
-_MINUTE_US = 60_000_000
-
-
 def _interval_us(interval: str) -> int:
     """Microseconds in a duration such as ``30 seconds`` or ``1 minute``."""
     unit = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}
@@ -60,13 +57,14 @@ def watermarks(batched: DataFrame, delay: str = config.WATERMARK_DELAY) -> DataF
     return prior.select("batch_id", F.when(F.col("_m").isNotNull(), wm_us).alias("watermark_us"))
 
 
-def late_flag(delay: str = config.WATERMARK_DELAY) -> Column:
+def late_flag() -> Column:
+    """A row is late when its event time is at or before its batch's watermark."""
     return F.coalesce(F.unix_micros("event_time") <= F.col("watermark_us"), F.lit(False))
 
 
 def with_late_flag(batched: DataFrame, delay: str = config.WATERMARK_DELAY) -> DataFrame:
     """Add ``late``: whether the watermark drops the row."""
-    return batched.join(watermarks(batched, delay), "batch_id", "left").withColumn("late", late_flag(delay))
+    return batched.join(watermarks(batched, delay), "batch_id", "left").withColumn("late", late_flag())
 
 
 def replayed(logs: DataFrame, trigger: str = config.TRIGGER_INTERVAL, delay: str = config.WATERMARK_DELAY) -> DataFrame:
@@ -133,7 +131,6 @@ def micro_batch_alerts(rows: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "alert_key",
     "emitted_counts",
     "final_counts",
     "late_rows",

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from spark_triage.sources.logs import RECORD_SCHEMA, decode_logs, unique_records
 from spark_triage.streaming import jobs, replay, source
