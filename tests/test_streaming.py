@@ -164,3 +164,52 @@ def test_live_window_alerts_equal_replay(spark, tmp_path, no_empty_batches):
     model = replay.window_alerts(replay_rows(spark, records)).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, model))
     assert len(model) > 0
+
+
+def test_two_query_pipeline_fills_both_tables(spark, tmp_path, no_empty_batches):
+    from spark_triage.operators import retrieval
+    from spark_triage.plans.alerts import read_current_alerts
+
+    records = write_batches(str(tmp_path / "in"), burst_batches(), START)
+    # A made-up two-passage runbook for the retrieval step.
+    kb = retrieval.embed(
+        spark.createDataFrame(
+            [("timeouts.md", 0, "Upstream timeout: check the upstream service."), ("disk.md", 0, "Disk full: rotate logs.")],
+            "doc_id string, chunk_index int, text string",
+        ),
+        "text",
+    )
+    metrics_path, alerts_path = str(tmp_path / "metrics"), str(tmp_path / "alerts")
+    queries = jobs.start_pipeline(
+        spark,
+        lambda: source.read_landed(spark, str(tmp_path / "in"), max_files_per_trigger=1),
+        metrics_path,
+        alerts_path,
+        str(tmp_path / "ck"),
+        kb=kb,
+        available_now=True,
+    )
+    for q in queries:
+        q.awaitTermination()
+    jobs.run_until_any_stops(spark, queries)
+    rows = replay_rows(spark, records)
+    live_metrics = spark.read.parquet(metrics_path).select("window_start", "window_end", "status_code", "event_count", "event_date", "batch_id")
+    assert same_rows(live_metrics, replay.emitted_counts(rows))
+    alerts = read_current_alerts(spark, alerts_path).collect()
+    assert len(alerts) == 3
+    assert all(a.insight_text and "upstream timeout" in a.insight_text.lower() and a.error is None for a in alerts)
+
+
+def test_rewriting_a_batch_replaces_its_partition(spark, tmp_path):
+    from spark_triage.sources import tables
+
+    d = dt.datetime(2024, 1, 1)
+    rows = spark.createDataFrame(
+        [(d, 200, 1, d.date(), 0), (d, 200, 2, d.date(), 1), (d, 500, 1, d.date(), None)],
+        "window_start timestamp, status_code int, event_count long, event_date date, batch_id long",
+    )
+    path = str(tmp_path / "m")
+    tables.write_metrics(rows, path)
+    tables.write_metrics(rows.where("batch_id = 1"), path)
+    back = sorted(((r.event_count, r.batch_id) for r in tables.read_metrics(spark, path).collect()), key=lambda x: (x[0], x[1] is None, x[1] or 0))
+    assert back == [(1, 0), (1, None), (2, 1)]
