@@ -85,9 +85,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers.
 
     Operators that run Python on the executors (chunking, caller models,
-    vector blocks) call this.  When the package is already installed on the
-    executors it is harmless; otherwise the package is zipped once per
-    application into the shared folder and added with ``addPyFile``.
+    vector blocks) call this.  On a cluster the package is expected to be
+    installed on the executors (or passed with ``--py-files``), and nothing
+    is done.  When the shared folder is a local path, as in local mode, the
+    package is zipped there once per application and added with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -98,7 +100,10 @@ def ship_package(spark: SparkSession) -> None:
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = f"{shared_root(spark)}/spark-triage/code-{app}"
     if target.startswith("file:"):
-        target = target[len("file:") :]
+        target = target[len("file:") :].replace("///", "/")
+    if "://" in target:
+        _shipped.add(app)
+        return
     os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "spark_triage.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:

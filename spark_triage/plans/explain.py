@@ -103,7 +103,7 @@ def explain_alerts(spark: SparkSession, tables_dir: str, model: explain.ModelFac
     """For each new error spike: evidence, runbook context, a model note, and
     one stored alert row.  A second run adds nothing and calls no model."""
     path = log_plans._alert_table_copy(spark, tables_dir)
-    spikes = detect.spike_windows(log_plans._logs(spark, tables_dir))
+    spikes = detect.spike_windows(log_plans._logs(spark, tables_dir)).checkpoint(eager=True)
     kb = knowledge.build_knowledge_base(spark, tables_dir).checkpoint(eager=True)
     added = explain_new_alerts(spark, spikes, kb, path, model).checkpoint(eager=True)
     explain_new_alerts(spark, spikes, kb, path, model)

@@ -8,6 +8,12 @@ milliseconds, minus one minute.
 
 from spark_triage.plans.logs_sql import DECODED_LOGS_SQL
 
+LOG_STREAM_SOURCE_SQL = """
+SELECT topic, kafka_partition, kafka_offset, timezone('UTC', any_value(kafka_time)) AS kafka_time,
+       any_value(msg_key) AS msg_key, any_value(msg_value) AS msg_value
+FROM log_records GROUP BY topic, kafka_partition, kafka_offset
+"""
+
 _REPLAYED = DECODED_LOGS_SQL + r"""
 , slots AS (SELECT DISTINCT epoch_us(kafka_time) // 30000000 AS slot FROM logs),
 ranked AS (SELECT slot, row_number() OVER (ORDER BY slot) - 1 AS batch_id FROM slots),
