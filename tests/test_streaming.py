@@ -213,3 +213,51 @@ def test_rewriting_a_batch_replaces_its_partition(spark, tmp_path):
     tables.write_metrics(rows.where("batch_id = 1"), path)
     back = sorted(((r.event_count, r.batch_id) for r in tables.read_metrics(spark, path).collect()), key=lambda x: (x[0], x[1] is None, x[1] or 0))
     assert back == [(1, 0), (1, None), (2, 1)]
+
+
+def test_live_database_sink_reads_back_current_counts(spark, tmp_path, no_empty_batches):
+    import uuid
+
+    from spark_triage.operators.metrics import current_counts
+    from spark_triage.plans.streams import DERBY_DRIVER
+
+    records = write_batches(str(tmp_path / "in"), burst_batches(), START)
+    url = f"jdbc:derby:memory:live_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": DERBY_DRIVER}
+    q = jobs.start_metrics(
+        source.read_landed(spark, str(tmp_path / "in"), max_files_per_trigger=1),
+        jobs.jdbc_metrics_writer(url, "METRICS", props),
+        str(tmp_path / "ck"),
+        available_now=True,
+    )
+    q.awaitTermination()
+    stored = spark.read.jdbc(url, "METRICS", properties=props)
+    stored = stored.toDF(*[c.lower() for c in stored.columns])
+    # A batch appended twice (a retried commit) changes nothing for readers.
+    last = stored.where("batch_id = 29")
+    last.write.mode("append").jdbc(url, "METRICS", properties=props)
+    again = spark.read.jdbc(url, "METRICS", properties=props)
+    again = again.toDF(*[c.lower() for c in again.columns])
+    live = current_counts(again, keep_end=True).select("window_start", "window_end", "status_code", "event_count")
+    assert same_rows(live, replay.final_counts(replay_rows(spark, records)))
+
+
+def test_alert_sink_survives_restart_and_full_replay(spark, tmp_path, no_empty_batches):
+    batches = burst_batches()
+    folder, alerts_path = str(tmp_path / "in"), str(tmp_path / "alerts")
+
+    def run(checkpoint):
+        jobs.start_alerts(
+            source.read_landed(spark, folder, max_files_per_trigger=1), alerts_path, checkpoint, kb=None, model=None, available_now=True
+        ).awaitTermination()
+
+    write_batches(folder, batches[:21], START)
+    run(str(tmp_path / "ck"))
+    records = write_batches(folder, batches, START)
+    run(str(tmp_path / "ck"))
+    first = sorted(r.alert_id for r in spark.read.parquet(alerts_path).collect())
+    # Replaying everything under a new checkpoint yields the same ids, which are skipped.
+    run(str(tmp_path / "ck-new"))
+    after = sorted(r.alert_id for r in spark.read.parquet(alerts_path).collect())
+    model = sorted(r.alert_id for r in replay.micro_batch_alerts(replay_rows(spark, records)).collect())
+    assert first == after == model and len(model) == 3
