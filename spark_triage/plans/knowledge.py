@@ -49,7 +49,7 @@ def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def character_trigram_model(dim: int = 256) -> Callable[[], Callable[[list], list]]:
     """A stand-in for a caller's embedding model: hashed character trigrams
     of the lower-cased text, L2-normalised, computed with NumPy per batch.
-    It shows the batching contract of ``retrieval.embed(model=...)``."""
+    It shows the batching interface of ``retrieval.embed(model=...)``."""
 
     def factory():
         def run(texts):

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the knowledge-base jobs, used by the tests."""
+"""Expected-result SQL (DuckDB) for the knowledge-base jobs, used by the tests."""
 
 DOCUMENT_SCAN_SQL = r"""
 SELECT path AS doc_id, regexp_replace(decode(content), '\r\n|\r', chr(10), 'g') AS text,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the log jobs, used by the tests.
+"""Expected-result SQL (DuckDB) for the log jobs, used by the tests.
 
 Each constant states, over views named after the input tables, what the job
 of the same name returns.  The decoding is written independently of the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the processor jobs, used by the tests.
+"""Expected-result SQL (DuckDB) for the processor jobs, used by the tests.
 
 The micro-batch of a record is the rank of its 30-second arrival interval
 among the non-empty ones; the watermark a batch is filtered with is the

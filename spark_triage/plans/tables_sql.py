@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the jobs over the stored metrics and alerts."""
+"""Expected-result SQL (DuckDB) for the jobs over the stored metrics and alerts."""
 
 _CURRENT = """
 WITH m AS (SELECT timezone('UTC', window_start) AS window_start, status_code, event_count, event_date, batch_id

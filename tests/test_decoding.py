@@ -17,6 +17,8 @@ def decode_one(spark, value):
     return decode_logs(df).collect()[0]
 
 
+# Made-up malformed messages for the test: truncated, empty, arrays, bare
+# values, trailing text, two objects and bytes that are not UTF-8.
 @pytest.mark.parametrize(
     "value",
     [b"{not json", b"", None, b'[{"status_code": 500}]', b'"text"', b"12", b"null", b'{"status_code": 500} trailing', b'{"a": 1}{"b": 2}', b'{"error_message": "\xff\xfe"}'],
@@ -60,6 +62,7 @@ def test_numeric_timestamp_is_text_but_no_time(spark):
     assert row.timestamp_text == "1770008100" and row.event_time is None
 
 
+# Made-up messages for the test, one per rejection reason.
 @pytest.mark.parametrize(
     "value,reason",
     [(None, "null"), (b"", "empty"), (b"\xff\xfe", "not_utf8"), (b'{"a": ', "not_json"), (b"plain", "not_json"),

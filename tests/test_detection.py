@@ -69,6 +69,7 @@ def test_headline_drops_the_fraction(spark):
 
 
 def test_prompt_slots_filled_in_one_pass(spark):
+    # Made-up log text holding slot names and format markers.
     df = spark.createDataFrame([("a {context} %s {error_logs}", None)], "logs string, ctx string")
     out = df.select(render("L:{error_logs}|C:{context}", {"error_logs": F.col("logs"), "context": F.col("ctx")}).alias("p")).first().p
     assert out == "L:a {context} %s {error_logs}|C:"

@@ -71,6 +71,8 @@ def test_chunk_documents_numbers_chunks_per_document(spark):
 
 
 def test_documents_normalise_line_ends_and_keep_bom(spark):
+    # Made-up files for the test: CRLF and CR line ends after a byte-order
+    # mark, no content, Latin-1 bytes, and blank text.
     files = spark.createDataFrame(
         [("a.md", bytearray("﻿x\r\ny\rz".encode())), ("b.md", None), ("c.md", bytearray(b"caf\xe9")), ("d.md", bytearray(b"  "))],
         "path string, content binary",

@@ -1,4 +1,4 @@
-"""The log jobs against their reference SQL, on the generated and the odd tables."""
+"""The log jobs against their expected-result SQL, on the generated and the odd tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     tables_dir = request.getfixturevalue(which)
     n = assert_same(getattr(logs, name)(spark, tables_dir), sql, tables_dir)
     assert n > 0
