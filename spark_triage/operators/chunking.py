@@ -98,8 +98,14 @@ def chunk_documents(
     text: str = "text",
 ) -> DataFrame:
     """One row per chunk: ``doc_id, chunk_index, text``.  Documents without
-    chunks (empty or blank) contribute no rows."""
+    chunks (empty or blank) contribute no rows.
+
+    Documents that arrive in fewer partitions than the cluster has cores are
+    spread by ``doc_id`` first, so the chunking uses every core."""
     config.ship_package(docs.sparkSession)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        docs = docs.repartition(cores, doc_id)
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def pieces(texts: pd.Series) -> pd.Series:
