@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from spark_triage import config
 from spark_triage.functions.text import batch_alert_key
 from spark_triage.operators import detect
-from spark_triage.operators.ordering import with_global_rank
 from spark_triage.streaming.jobs import batch_spikes, closed_window_spikes
 
 def _interval_us(interval: str) -> int:
@@ -42,7 +41,9 @@ def with_batches(logs: DataFrame, trigger: str = config.TRIGGER_INTERVAL) -> Dat
     step = _interval_us(trigger)
     slot = F.floor(F.unix_micros("kafka_time") / step).cast("long")
     slots = logs.select(slot.alias("_slot")).distinct()
-    ranked = with_global_rank(slots, [F.col("_slot").asc()], "_rank").select("_slot", (F.col("_rank") - 1).alias("batch_id"))
+    # One row per trigger interval: numbering them in one ordered task is
+    # bounded by the replayed span, not by the number of records.
+    ranked = slots.select("_slot", (F.row_number().over(Window.orderBy("_slot")) - 1).cast("long").alias("batch_id"))
     return logs.withColumn("_slot", slot).join(ranked, "_slot").drop("_slot")
 
 
