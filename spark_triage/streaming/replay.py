@@ -113,17 +113,19 @@ def window_alerts(rows: DataFrame, window: str = config.WINDOW, delay: str = con
     """Spike windows of the kept rows that the final watermark has closed."""
     kept = rows.where(~F.col("late") & F.col("event_time").isNotNull())
     err = detect.is_error()
+    # One row per (window, message), with the group's latest event time, kept
+    # once so the final watermark is read from it rather than from the records.
     counts = (
         detect.with_window(kept, window)
         .groupBy("window_start", "window_end", F.when(err, F.col("error_message")).alias("error_message"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(err).alias("e"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(err).alias("e"), F.max(F.unix_micros("event_time")).alias("_latest"))
+        .checkpoint(eager=True)
     )
-    # The final watermark is one number; it is fetched, not joined.
-    latest = kept.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    latest = counts.agg(F.max("_latest")).first()[0]
     if latest is None:
-        return closed_window_spikes(counts.where(F.lit(False)))
+        return closed_window_spikes(counts.where(F.lit(False)).drop("_latest"))
     final_wm = (latest // 1000) * 1000 - _interval_us(delay)
-    return closed_window_spikes(counts.where(F.unix_micros("window_end") <= F.lit(final_wm)))
+    return closed_window_spikes(counts.where(F.unix_micros("window_end") <= F.lit(final_wm)).drop("_latest"))
 
 
 def micro_batch_alerts(rows: DataFrame) -> DataFrame:
