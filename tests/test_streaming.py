@@ -17,7 +17,7 @@ def t(s: str) -> str:
     return f"2024-01-01T{s}"
 
 
-# The late-data case: one status, one-minute watermark, exact instants.
+# A made-up late-data case: one status, one-minute watermark, exact instants.
 LATE_CASE = [
     [message(t("00:00:01")), message(t("00:00:01")), message(None)],
     [message(t("00:00:01")), message(t("00:05:00"))],
