@@ -86,3 +86,19 @@ def test_publish_round_trip_keeps_nulls_microseconds_and_text(spark):
     again = decode_logs(published.selectExpr("topic", "kafka_partition", "kafka_offset", "timestamp'2024-01-01' as kafka_time", "cast(value as binary) as msg_value"))
     cols = ["kafka_offset", "event_time", "user_id", "event_type", "status_code", "error_message"]
     assert sorted(map(tuple, again.select(*cols).collect())) == sorted(map(tuple, logs.select(*cols).collect()))
+
+
+def test_publish_round_trip_on_whole_table(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from spark_triage.sources.logs import decoded_logs
+
+    logs = decoded_logs(spark, f"{sf001}/log_records.parquet")
+    published = encode_logs(logs, keep=["topic", "kafka_partition", "kafka_offset", "kafka_time"])
+    again = decode_logs(published.withColumn("msg_value", F.col("value").cast("binary")))
+    cols = ["topic", "kafka_partition", "kafka_offset", "event_time", "user_id", "event_type", "status_code", "error_message"]
+    from collections import Counter
+
+    before = Counter(map(tuple, logs.select(*cols).collect()))
+    after = Counter(map(tuple, again.select(*cols).collect()))
+    assert before == after and sum(before.values()) > 0
