@@ -22,8 +22,8 @@ import hashlib
 import json
 import re
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ from spark_triage.config import ship_package
 
 _END = "\0"  # marks the end of a word inside labels; no symbol uses it
 _START = -1
-_CACHED_CHUNKS = 400_000
+_CACHED_STRINGS = 500_000
 _CACHED_ARCS = 2_000_000
 
 
@@ -49,7 +49,9 @@ class MergeAutomaton:
 
     def __init__(self, symbols: dict[str, int]):
         self.labels = dict(symbols)
-        self.longest = max(map(len, symbols), default=1)
+        self._longest: dict[str, int] = {}  # first two symbols -> length of the longest such label
+        for symbol in symbols:
+            self._longest[symbol[:2]] = len(symbol)
         self._cut: dict[tuple[int, int], int] = {}  # (state, label) -> merge that cut the arc
         self._parts: dict[int, tuple[int, int, int]] = {}  # label -> (u, v, merge that made it)
         self._known: dict[tuple[int, int], bool] = {}
@@ -61,7 +63,8 @@ class MergeAutomaton:
         self._cut[left, right] = time
         self._parts[label] = (left, right, time)
         self.labels[u + v] = label
-        self.longest = max(self.longest, len(u) + len(v))
+        start = (u + v)[:2]
+        self._longest[start] = max(self._longest.get(start, 1), len(u) + len(v))
 
     def has_arc(self, state: int, label: int) -> bool:
         """Whether ``label`` may follow the token that leads to ``state``."""
@@ -100,15 +103,16 @@ class MergeAutomaton:
         path: list[int] = []
         back: list[tuple[int, int]] = []  # position before each label, and the label's length
         dead: set[int] = set()
-        position, size, end = 0, self.longest, len(word)
+        position, size, end = 0, len(word), len(word)
         while position < end:
             state = path[-1] if path else _START
-            for length in range(min(size, end - position), 0, -1):
+            longest = self._longest.get(word[position : position + 2], 1)
+            for length in range(min(longest, size, end - position), 0, -1):
                 label = self.labels.get(word[position : position + length])
                 if label is not None and position + length not in dead and self.has_arc(state, label):
                     path.append(label)
                     back.append((position, length))
-                    position, size = position + length, self.longest
+                    position, size = position + length, end
                     break
             else:
                 if not path:
@@ -120,6 +124,21 @@ class MergeAutomaton:
         return path
 
 
+class _Cache(dict):
+    """Results of ``make`` per word or chunk, emptied when full so that memory stays bounded."""
+
+    def __init__(self, make):
+        self._make = make
+
+    def __missing__(self, chunk: str):
+        value = self._make(chunk)
+        if len(chunk) <= 64:
+            if len(self) >= _CACHED_STRINGS:
+                self.clear()
+            self[chunk] = value
+        return value
+
+
 class WordTokenizer:
     """Encoder and decoder for a ``tokenizers`` file of lower-cased, byte-level words.
 
@@ -142,36 +161,36 @@ class WordTokenizer:
         self.specials = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self._emitted = {label: token for token, label in model["vocab"].items()}
         self._emitted |= {label: token for token, label in self.specials.items()}
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
+        self._special = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
         split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self._words = regex.compile(split["pattern"]["Regex"])
+        ascii_words = split["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")
+        self._ascii_words = re.compile(ascii_words)
         library = Tokenizer.from_str(file)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._encode_word = lru_cache(_CACHED_CHUNKS // 4)(self._encode_word)
+        self._words = _Cache(lambda word: tuple(self.automaton.encode(word + _END)))
 
     def _marked(self, token: str) -> str:
         return token.removesuffix(self._suffix) + _END if token.endswith(self._suffix) else token
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        return tuple(self.automaton.encode(word + _END))
-
-    def encode_chunk(self, chunk: str) -> list[int]:
+    def encode_chunk(self, chunk: str) -> Sequence[int]:
         """Token ids of a text without white space."""
+        if chunk.isascii() and chunk.isalpha():
+            return self._words[chunk.lower()]
         ids: list[int] = []
         for part in self._special.split(chunk) if self._special else [chunk]:
             if part in self.specials:
                 ids.append(self.specials[part])
                 continue
             if part.isascii() and part.isprintable():
-                words = self._words.findall(part.lower())
+                words = self._ascii_words.findall(part.lower())
             else:  # other scripts are split by the library's own character tables
                 normal = self._normalizer.normalize_str(part)
                 words = [word for word, _ in self._splitter.pre_tokenize_str(normal)]
             for word in words:
-                ids += self._encode_word(word)
+                ids += self._words[word]
         return ids
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Sequence[int]) -> str:
         """The labels of ``ids``, special tokens included, joined by spaces."""
         return " ".join([self._emitted[i] for i in ids])
 
@@ -187,28 +206,13 @@ def chunks(text: str) -> list[str]:
     return text.split()
 
 
-class _Cache(dict):
-    """Results of ``make`` per chunk, emptied when full so that memory stays bounded."""
-
-    def __init__(self, make):
-        self._make = make
-
-    def __missing__(self, chunk: str):
-        value = self._make(chunk)
-        if len(chunk) <= 64:
-            if len(self) >= _CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = value
-        return value
-
-
 class _Worker:
     """A compiled tokenizer and its caches, kept by a Python worker between tasks."""
 
     def __init__(self, file: str):
         self.tokenizer = WordTokenizer(file)
         self.spelled = _Cache(self._spell)
-        self.packed = _Cache(lambda chunk: np.array(self.tokenizer.encode_chunk(chunk), "<u4").tobytes())
+        self.packed = _Cache(lambda chunk: array("I", self.tokenizer.encode_chunk(chunk)).tobytes())
 
     def _spell(self, chunk: str) -> tuple[str, str]:
         ids = self.tokenizer.encode_chunk(chunk)
