@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_triage.config import table_path
-from spark_triage.llm import bpe
+from spark_triage.llm import bpe, langid, neardup
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,3 +30,21 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = bpe.load_tokenizer(spark, _tokenizer_path())
     documents = _documents(spark, tables_dir)
     return documents.select("doc_id", bpe.token_digests(F.col("text"), tokenizer).alias("d")).select("doc_id", "d.*")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, by a model that has never seen a quarter of them.
+
+    ``held_out`` marks that quarter, on which accuracy can be measured.
+    """
+    documents = _documents(spark, tables_dir).withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    )
+    model = langid.train(documents.where("not held_out"))
+    found = documents.select("doc_id", "held_out", langid.identify(F.col("text"), model, spark).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.rejected")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return neardup.near_duplicates(_documents(spark, tables_dir), size=4, percent=80)
