@@ -9,7 +9,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Spike rule: both thresholds are strict.
 ERROR_RATE_THRESHOLD = 0.20
@@ -44,30 +44,39 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_own_roots: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their tables and streaming checkpoints below it.  A local
-    session without the setting gets a fresh folder of its own; a cluster
+    Jobs write their tables and checkpoints below it.  A local session without
+    the setting gets a temporary folder, one for each application; a cluster
     session without it is an error, because executors cannot see a
     machine-local folder.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    found = context._jsc.sc().getCheckpointDir()
+    if not root and found.isDefined():
+        root = _own_roots.get(context.applicationId, found.get())
     if not root:
-        found = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = found.get() if found.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="spark-triage-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _own_roots[context.applicationId] = tempfile.mkdtemp(prefix="spark-triage-")
+    if not found.isDefined():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, where lost executors don't matter."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/spark-triage/{name}-{uuid.uuid4().hex[:12]}"
