@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_triage.config import table_path
-from spark_triage.llm import bpe, langid, neardup
+from spark_triage.llm import bpe, langid, neardup, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +48,16 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return neardup.near_duplicates(_documents(spark, tables_dir), size=4, percent=80)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    marked = substrings.repeated_runs(_documents(spark, tables_dir).select("doc_id", "text"), length=200)
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return marked.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(substrings.without(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
