@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 
-_SMALL = 4096  # strings up to this length are sorted directly
-_SYMBOLS = 4096  # larger alphabets are written with two digits a symbol
+_SMALL = 1 << 16  # strings up to this length are sorted directly
+_SYMBOLS = 1024  # larger alphabets are written with two digits a symbol
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -29,7 +29,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(np.append(text[1:] != text[:-1], True))
     rising = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     small = np.repeat(rising, np.diff(ends, prepend=-1))
-    leftmost = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    leftmost = np.flatnonzero(small[1:] & ~small[:-1]).astype(np.int32) + 1
     if len(leftmost) == 0:
         return _induced(text, small, leftmost)
     guess = _induced(text, small, leftmost[np.argsort(text[leftmost], kind="stable")])
@@ -58,7 +58,7 @@ def _by_doubling(text: np.ndarray) -> np.ndarray:
 
 def _spread(found: np.ndarray, symbols: np.ndarray, edge: np.ndarray, out: np.ndarray, step: int) -> None:
     """Append ``found`` in order to the buckets of their symbols, from ``edge`` in direction ``step``."""
-    order = np.argsort(symbols, kind="stable")
+    order = symbols.argsort(kind="stable")
     symbols = symbols[order]
     starts = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
     sizes = np.diff(np.append(starts, len(symbols)))
@@ -73,7 +73,7 @@ def _induced(text: np.ndarray, small: np.ndarray, leftmost: np.ndarray) -> np.nd
     sizes = np.bincount(text, minlength=alphabet)
     begin = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
     middle = begin[:-1] + np.bincount(text[~small], minlength=alphabet)  # L suffixes come first in a bucket
-    out = np.empty(len(text), np.int64)
+    out = np.empty(len(text), np.int32)
     given = np.concatenate([[0], np.cumsum(np.bincount(text[leftmost], minlength=alphabet))])
 
     head = begin[:-1].copy()
