@@ -21,7 +21,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-import zlib
 from array import array
 from collections.abc import Iterator, Sequence
 
@@ -219,14 +218,13 @@ class _Worker:
         return " ".join(map(str, ids)), self.tokenizer.decode(ids)
 
 
-_workers: dict[int, _Worker] = {}
+_workers: dict[str, _Worker] = {}
 
 
 def _worker(file: Broadcast) -> _Worker:
-    key = zlib.crc32(file.value.encode())
-    if key not in _workers:
-        _workers[key] = _Worker(file.value)
-    return _workers[key]
+    if file.value not in _workers:
+        _workers[file.value] = _Worker(file.value)
+    return _workers[file.value]
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -236,14 +234,18 @@ def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def packed_ids(text: str | None, tokenizer: Broadcast) -> bytes:
+    """Token ids of one text as 32-bit little-endian integers, for use on a worker."""
+    return b"".join(map(_worker(tokenizer).packed.__getitem__, chunks(text or "")))
+
+
 def encode(text: Column, tokenizer: Broadcast) -> Column:
     """Token ids of each text as ``array<int>``; a null text has no tokens."""
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed = _worker(tokenizer).packed
         for texts in batches:
-            rows = [b"".join(map(packed.__getitem__, chunks(t.as_py() or ""))) for t in texts]
+            rows = [packed_ids(text.as_py(), tokenizer) for text in texts]
             offsets = np.cumsum([0, *(len(row) // 4 for row in rows)]).astype("i4")
             yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(rows), "<i4")))
 

@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_triage.config import table_path
-from spark_triage.llm import bpe, langid, neardup, substrings
+from spark_triage.llm import bpe, langid, neardup, packing, substrings
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 
-def _tokenizer_path() -> str:
+def tokenizer_path() -> str:
     """The lower-case word vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document to tokens and back, as digests that a reader can compare."""
-    tokenizer = bpe.load_tokenizer(spark, _tokenizer_path())
+    tokenizer = bpe.load_tokenizer(spark, tokenizer_path())
     documents = _documents(spark, tables_dir)
     return documents.select("doc_id", bpe.token_digests(F.col("text"), tokenizer).alias("d")).select("doc_id", "d.*")
 
@@ -61,3 +61,8 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(substrings.without(F.col("text"), F.col("repeats")), 256).alias("kept_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token sequences of 2048, with the place of every piece."""
+    return packing.pack(_documents(spark, tables_dir), bpe.load_tokenizer(spark, tokenizer_path()), capacity=2048)
