@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_triage.config import table_path
-from spark_triage.llm import bpe, langid, neardup, packing, substrings
+from spark_triage.llm import bpe, chat, langid, lines, neardup, packing, shards, substrings, vectors
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +66,29 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token sequences of 2048, with the place of every piece."""
     return packing.pack(_documents(spark, tables_dir), bpe.load_tokenizer(spark, tokenizer_path()), capacity=2048)
+
+
+def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines of eight or more words that an earlier place has."""
+    return lines.drop_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), least_words=8)
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logged conversations that no later one continues, in chat markup."""
+    return chat.render(spark.read.parquet(table_path(tables_dir, "conversations")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard of at most 64 MB of text for every document."""
+    return shards.assign_shards(_documents(spark, tables_dir), limit=64 << 20)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for one vector in twenty."""
+    table = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return vectors.nearest(table, F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with the same label and a cosine of at least 0.98."""
+    return vectors.near_copies(spark.read.parquet(table_path(tables_dir, "embeddings")), cosine=0.98)
