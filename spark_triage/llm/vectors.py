@@ -31,8 +31,8 @@ def _usable(vector: Column) -> Column:
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    flat = pa.concat_arrays([chunk.flatten() for chunk in column.chunks]) if column.num_chunks else pa.array([], pa.float64())
-    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+    parts = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks if len(chunk)]
+    return np.concatenate([np.empty(0), *parts]).reshape(-1, width)
 
 
 def _prepared(vectors: DataFrame, key: str, vector: str, *others: Column) -> tuple[DataFrame, int, int]:
