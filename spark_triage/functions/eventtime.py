@@ -2,7 +2,7 @@
 
 Accepted, exactly: ``YYYY-MM-DD``, then ``T`` or one space, then
 ``HH:MM:SS``, optionally ``.`` and 1 to 6 fraction digits, optionally ``Z``
-or a ``+HH:MM`` / ``-HH:MM`` offset.  No offset means UTC.  Anything else,
+or a ``+HH:MM`` / ``-HH:MM`` offset of less than a day.  No offset means UTC.  Anything else,
 including impossible dates and times, gives null instead of an error.
 
 One regular-expression pass rewrites an accepted text into a fixed-width
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(?:\.(?<frac>[0-9]{1,6}))?(?<zone>Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:\.(?<frac>[0-9]{1,6}))?(?<zone>Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
 )
 _CANONICAL = "$1-$2-$3 $4:$5:$6.${frac}000000|${zone}"
 

@@ -48,6 +48,19 @@ def message_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+TEXT_FIELDS = [field for field in MESSAGE_FIELDS if field != "status_code"]
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+#: A text field holding a fraction, a boolean, an array or an object, which the JSON reader would rewrite.
+_REWRITTEN = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*(?:[tf\[{{]|-?[0-9]+[.eE])'
+
+
+def _as_sent(text: Column, field: str, value: Column) -> Column:
+    """The text of a string or number as it was sent; null for other JSON types."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
+    number = F.regexp_extract(text, rf'"{field}"\s*:\s*({_NUMBER})', 1)
+    return F.when(kind == "STRING", value).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), number)
+
+
 def decode_message(value: Column) -> Column:
     """Struct of the five message fields; every field is null unless the
     bytes hold exactly one JSON object."""
@@ -55,7 +68,12 @@ def decode_message(value: Column) -> Column:
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(_SENTINEL_JSON)), _WRAPPED_SCHEMA, JSON_OPTIONS)
     complete = (F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2))[_SENTINEL_KEY] == 1)
     first = F.try_element_at(parsed, F.lit(1))
-    return F.when(complete & first.isNotNull(), F.struct(*[first[f].alias(f) for f in MESSAGE_FIELDS]))
+    rewritten = text.rlike(_REWRITTEN)
+    fields = [
+        F.when(rewritten, _as_sent(text, f, first[f])).otherwise(first[f]).alias(f) if f in TEXT_FIELDS else first[f].alias(f)
+        for f in MESSAGE_FIELDS
+    ]
+    return F.when(complete & first.isNotNull(), F.struct(*fields))
 
 
 def failure_reason(value: Column) -> Column:

@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_triage import config
+
 
 def with_global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
     """Add ``rank`` = 1, 2, ... in the order given; no two rows share a rank."""
-    ordered = (
+    ordered = config.checkpoint(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     # One row per partition, so this window is small whatever the input size.

@@ -313,7 +313,7 @@ def approximate_nearest(
         model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="_features", predictionCol="_list").fit(cc)
         centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
         centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-        listed = model.transform(cc).drop("_features").checkpoint(eager=True)
+        listed = config.checkpoint(model.transform(cc).drop("_features"))
         center_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
         member_cos = F.aggregate(
             F.arrays_zip(_unit(F.col("embedding")).alias("u"), F.element_at(center_col, F.col("_list") + 1).alias("c")),
@@ -328,7 +328,7 @@ def approximate_nearest(
         schema = T.StructType(qc.schema.fields + [T.StructField("_list", T.IntegerType())])
         probed = qc.mapInPandas(_probe_lists(centers, radius, first, False), schema)
         near = nearest(probed, listed, k=k, on=[collection, "_list"], query_key=query_key, chunk_keys=chunk_keys)
-        round_one = near.withColumn("rank", F.row_number().over(best_w)).where(F.col("rank") <= k).checkpoint(eager=True)
+        round_one = config.checkpoint(near.withColumn("rank", F.row_number().over(best_w)).where(F.col("rank") <= k))
         kth = round_one.groupBy(query_key).agg(
             F.when(F.count(F.lit(1)) >= k, 1.0 - F.max("distance")).alias("_kth")
         )

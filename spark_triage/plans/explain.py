@@ -43,7 +43,7 @@ def generate_insight(spark: SparkSession, tables_dir: str, model: explain.ModelF
     later use does not call the model again."""
     answers = explain.generate(prompt_render(spark, tables_dir), model=model, keep=["query_id"])
     config.shared_root(spark)
-    return answers.checkpoint(eager=True)
+    return config.checkpoint(answers)
 
 
 def spike_prompts(spikes: DataFrame, kb: DataFrame, key: str = "window_start") -> DataFrame:
@@ -59,8 +59,8 @@ def spike_prompts(spikes: DataFrame, kb: DataFrame, key: str = "window_start") -
 
 def alert_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evidence, runbook context and prompt for every error spike."""
-    spikes = detect.spike_windows(log_plans._logs(spark, tables_dir)).checkpoint(eager=True)
-    kb = knowledge.build_knowledge_base(spark, tables_dir).checkpoint(eager=True)
+    spikes = config.checkpoint(detect.spike_windows(log_plans._logs(spark, tables_dir)))
+    kb = config.checkpoint(knowledge.build_knowledge_base(spark, tables_dir))
     return spike_prompts(spikes, kb).select("window_start", "evidence", "context", "prompt")
 
 
@@ -80,11 +80,8 @@ def explain_new_alerts(
     keyed = spikes.withColumn("alert_id", alert_key(config.ALERT_KEY_PREFIX, F.col("window_start")))
     fresh = keyed.join(tables.read_alerts(spark, alerts_path).select("alert_id"), "alert_id", "left_anti")
     prompts = spike_prompts(fresh, kb)
-    answers = explain.generate(
-        prompts,
-        model=model,
-        keep=["alert_id", "window_end", "total_count", "error_count", "error_rate", "evidence"],
-    ).checkpoint(eager=True)
+    keep = ["alert_id", "window_end", "total_count", "error_count", "error_rate", "evidence"]
+    answers = config.checkpoint(explain.generate(prompts, model=model, keep=keep))
     rows = answers.select(
         "alert_id",
         F.col("window_end").alias("alert_time"),
@@ -103,8 +100,8 @@ def explain_alerts(spark: SparkSession, tables_dir: str, model: explain.ModelFac
     """For each new error spike: evidence, runbook context, a model note, and
     one stored alert row.  A second run adds nothing and calls no model."""
     path = log_plans._alert_table_copy(spark, tables_dir)
-    spikes = detect.spike_windows(log_plans._logs(spark, tables_dir)).checkpoint(eager=True)
-    kb = knowledge.build_knowledge_base(spark, tables_dir).checkpoint(eager=True)
-    added = explain_new_alerts(spark, spikes, kb, path, model).checkpoint(eager=True)
+    spikes = config.checkpoint(detect.spike_windows(log_plans._logs(spark, tables_dir)))
+    kb = config.checkpoint(knowledge.build_knowledge_base(spark, tables_dir))
+    added = config.checkpoint(explain_new_alerts(spark, spikes, kb, path, model))
     explain_new_alerts(spark, spikes, kb, path, model)
     return added

@@ -95,10 +95,16 @@ def knowledge_base_rows(files: DataFrame, collection: str, model=None) -> DataFr
     )
 
 
-def as_store_rows(rows: DataFrame, collection_id: str, owner: str = "spark-triage", dim: int = DEFAULT_DIM):
-    """(collections, chunks) rows of the store for one built collection."""
-    meta = F.to_json(F.struct(F.lit(DEFAULT_EMBEDDER).alias("embedder"), F.lit(dim).alias("dim"), F.lit(owner).alias("owner")))
-    coll = rows.limit(1).select(F.lit(collection_id).alias("collection_id"), F.col("collection").alias("name"), meta.alias("cmetadata"))
+def as_store_rows(rows: DataFrame, collection_id: str, name: str, owner: str = "spark-triage"):
+    """(collections, chunks) rows of the store for one built collection, with
+    the embedder and vector length that its rows have."""
+    first = rows.agg(F.min("embedder").alias("embedder"), F.max(F.size("embedding")).alias("dim"))
+    meta = F.to_json(F.struct(
+        F.coalesce("embedder", F.lit(DEFAULT_EMBEDDER)).alias("embedder"),
+        F.coalesce("dim", F.lit(DEFAULT_DIM)).alias("dim"),
+        F.lit(owner).alias("owner"),
+    ))
+    coll = first.select(F.lit(collection_id).alias("collection_id"), F.lit(name).alias("name"), meta.alias("cmetadata"))
     chunks = rows.select(
         F.sha2(F.concat_ws("\u0000", F.lit(collection_id), "doc_id", F.col("chunk_index").cast("string")), 256).alias("id"),
         F.lit(collection_id).alias("collection_id"),
@@ -117,7 +123,7 @@ def replace_collection(spark: SparkSession, store: str, name: str, rows: DataFra
     if collection_id is None:
         found = collections.where(F.col("name") == name).select("collection_id").limit(1).collect()
         collection_id = found[0][0] if found else collection_id_for(name)
-    coll, chunks = as_store_rows(rows, collection_id)
+    coll, chunks = as_store_rows(rows, collection_id, name)
     tables.write_store(coll, chunks, store)
 
 
@@ -135,7 +141,7 @@ def build_knowledge_base(spark: SparkSession, tables_dir: str, collection: str =
     files = _files(spark, tables_dir)
     D.unreadable_files(files).write.mode("append").parquet(config.run_folder(spark, "unreadable-files"))
     store = config.run_folder(spark, "store")
-    rows = knowledge_base_rows(files, collection).checkpoint(eager=True)
+    rows = config.checkpoint(knowledge_base_rows(files, collection))
     replace_collection(spark, store, collection, rows)
     return read_collection(spark, store, collection)
 
@@ -180,7 +186,7 @@ def collection_replace(spark: SparkSession, tables_dir: str, target: str = "inci
     collections, chunks = _store_tables(spark, tables_dir)
     store = config.run_folder(spark, "store")
     tables.write_store(collections, chunks, store)
-    rows = knowledge_base_rows(_files(spark, tables_dir), target).checkpoint(eager=True)
+    rows = config.checkpoint(knowledge_base_rows(_files(spark, tables_dir), target))
     replace_collection(spark, store, target, rows)
     flat = collection_scan_rows(*tables.read_store(spark, store))
     return flat.select("collection", "embedder", F.col("text").alias("document"), "embedding")

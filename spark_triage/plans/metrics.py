@@ -23,6 +23,14 @@ def current_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.current_counts(_stored(spark, tables_dir))
 
 
+def metrics_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current counts per day and status, stored as a table of their own so that
+    long histories can be charted; a rerun replaces the days it computes."""
+    path = f"{config.run_folder(spark, 'daily-metrics')}/status_counts"
+    tables.write_daily_counts(metrics.daily_counts(metrics.current_counts(_stored(spark, tables_dir))), path)
+    return tables.read_daily_counts(spark, path)
+
+
 def metrics_trailing_range(
     spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 2, 1, tzinfo=UTC), lookback: str = "1 day"
 ) -> DataFrame:

@@ -73,3 +73,8 @@ FROM cur
 DASHBOARD_ALERTS_SQL = _ALERTS + """
 SELECT rank, alert_id, 'Anomaly @ ' || strftime(alert_time, '%Y-%m-%d %H:%M:%S') AS headline, insight_text FROM latest
 """
+
+METRICS_DAILY_ROLLUP_SQL = _CURRENT + """
+SELECT CAST(window_start AS DATE) AS event_date, status_code, sum(event_count)::BIGINT AS event_count
+FROM cur WHERE window_start IS NOT NULL GROUP BY ALL
+"""

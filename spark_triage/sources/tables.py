@@ -116,6 +116,19 @@ def read_metrics(spark: SparkSession, path: str, with_window_end: bool = False)
     return read_or_empty(spark, path, schema)
 
 
+DAILY_SCHEMA = "status_code int, event_count long, event_date date"
+
+
+def write_daily_counts(df: DataFrame, path: str) -> None:
+    """Write daily counts; the days present in ``df`` are replaced, others kept."""
+    days = df.select("status_code", "event_count", "event_date").repartition("event_date")
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+
+
+def read_daily_counts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(DAILY_SCHEMA).parquet(path).select("event_date", "status_code", "event_count")
+
+
 def write_metrics_jdbc(df: DataFrame, batch_id: int, url: str, table: str, properties: dict | None = None) -> None:
     """Append one micro-batch of counts, tagged with its batch id, to a
     relational table.  A failure raises, so the streaming batch fails and is
@@ -178,21 +191,26 @@ def copy_table(df: DataFrame, path: str) -> None:
 
 
 def write_store(collections: DataFrame, chunks: DataFrame, store: str) -> None:
-    """Write collections and chunks into a store folder, replacing the
-    partitions of every collection present in the inputs."""
+    """Write chunks and then collections into a store folder, replacing the
+    partitions of every collection present in the inputs.
+
+    Each collection also gets a row without id, so that one that has no chunks
+    any more replaces its old ones, too; readers leave that row out."""
+    marker = collections.select("collection_id")
+    chunks = chunks.unionByName(marker, allowMissingColumns=True)
     (
-        collections.select([f.name for f in COLLECTION_SCHEMA.fields])
+        chunks.select([f.name for f in CHUNK_SCHEMA.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("collection_id")
-        .parquet(f"{store}/collections")
+        .parquet(f"{store}/chunks")
     )
     (
-        chunks.select([f.name for f in CHUNK_SCHEMA.fields])
+        collections.select([f.name for f in COLLECTION_SCHEMA.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("collection_id")
-        .parquet(f"{store}/chunks")
+        .parquet(f"{store}/collections")
     )
 
 
@@ -200,5 +218,5 @@ def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """(collections, chunks) of a store folder."""
     return (
         read_or_empty(spark, f"{store}/collections", COLLECTION_SCHEMA),
-        read_or_empty(spark, f"{store}/chunks", CHUNK_SCHEMA),
+        read_or_empty(spark, f"{store}/chunks", CHUNK_SCHEMA).where("id is not null"),
     )

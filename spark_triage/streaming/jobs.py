@@ -33,6 +33,9 @@ from spark_triage.operators import detect, explain
 from spark_triage.sources import tables
 from spark_triage.sources.logs import decode_logs
 
+#: A knowledge base, or a function that reads its present state, or none.
+KnowledgeBase = DataFrame | Callable[[], DataFrame] | None
+
 
 def _trigger(writer, trigger: str | None, available_now: bool):
     if available_now:
@@ -69,6 +72,10 @@ def metrics_writer(path: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("event_date", F.to_date("window_start")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        counts = ["window_start", "status_code", "event_count"]
+        stored = tables.read_metrics(batch.sparkSession, path).where(F.col("batch_id") == batch_id).select(counts)
+        if not stored.exceptAll(rows.select(counts)).isEmpty():
+            raise ValueError(f"{path} holds other counts of batch {batch_id}; a new checkpoint needs a new metrics table")
         tables.write_metrics(rows, path)
 
     return write
@@ -139,26 +146,35 @@ def explain_and_store(
     from spark_triage.plans.explain import spike_prompts
 
     spark = spikes.sparkSession
+    stored = tables.read_alerts(spark, alerts_path).select(
+        "alert_id", F.col("alert_time").alias("stored_time"), F.col("evidence").alias("stored_evidence")
+    )
+    same = F.col("alert_time").eqNullSafe(F.col("stored_time")) & F.col("evidence").eqNullSafe(F.col("stored_evidence"))
+    if not spikes.join(stored, "alert_id").where(~same).isEmpty():
+        raise ValueError(f"{alerts_path} holds another alert under the same id; a new checkpoint needs a new alert table")
     fresh = spikes.join(tables.read_alerts(spark, alerts_path).select("alert_id"), "alert_id", "left_anti")
     keep = ["alert_id", "alert_time", "total_count", "error_count", "error_rate", "evidence"]
     if kb is None or model is None:
         rows = fresh.select(*keep, F.lit(None).cast("string").alias("insight_text"), F.lit(None).cast("string").alias("error"))
     else:
         prompts = spike_prompts(fresh, kb, key="alert_id")
-        rows = explain.generate(prompts, model=model, keep=keep).checkpoint(eager=True)
+        rows = config.checkpoint(explain.generate(prompts, model=model, keep=keep))
     tables.append_alerts(spark, rows, alerts_path)
 
 
 def alerts_writer(
-    alerts_path: str, kb: DataFrame | None = None, model: explain.ModelFactory | None = explain.extractive_model
+    alerts_path: str, kb: KnowledgeBase = None, model: explain.ModelFactory | None = explain.extractive_model
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink of the per-micro-batch detector."""
+    """foreachBatch sink of the per-micro-batch detector.
+
+    ``kb`` may be a function that returns the knowledge base; it is then read
+    anew for every batch, so a rebuilt collection is used at once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spikes = batch_alerts(batch, batch_id).withColumn(
             "alert_id", batch_alert_key(config.BATCH_ALERT_KEY_PREFIX, F.col("batch_id"))
         )
-        explain_and_store(spikes, alerts_path, kb, model)
+        explain_and_store(config.checkpoint(spikes), alerts_path, kb() if callable(kb) else kb, model)
 
     return write
 
@@ -167,7 +183,7 @@ def start_alerts(
     records: DataFrame,
     alerts_path: str,
     checkpoint: str,
-    kb: DataFrame | None = None,
+    kb: KnowledgeBase = None,
     model: explain.ModelFactory | None = explain.extractive_model,
     name: str = "alerts",
     trigger: str | None = config.TRIGGER_INTERVAL,
@@ -256,7 +272,7 @@ def start_pipeline(
     metrics_path: str,
     alerts_path: str,
     checkpoint_root: str,
-    kb: DataFrame | None = None,
+    kb: KnowledgeBase = None,
     model: explain.ModelFactory | None = explain.extractive_model,
     trigger: str | None = config.TRIGGER_INTERVAL,
     available_now: bool = False,

@@ -115,11 +115,10 @@ def window_alerts(rows: DataFrame, window: str = config.WINDOW, delay: str = con
     err = detect.is_error()
     # One row per (window, message), with the group's latest event time, kept
     # once so the final watermark is read from it rather than from the records.
-    counts = (
+    counts = config.checkpoint(
         detect.with_window(kept, window)
         .groupBy("window_start", "window_end", F.when(err, F.col("error_message")).alias("error_message"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(err).alias("e"), F.max(F.unix_micros("event_time")).alias("_latest"))
-        .checkpoint(eager=True)
     )
     latest = counts.agg(F.max("_latest")).first()[0]
     if latest is None:

@@ -102,3 +102,20 @@ def test_publish_round_trip_on_whole_table(spark, sf001):
     before = Counter(map(tuple, logs.select(*cols).collect()))
     after = Counter(map(tuple, again.select(*cols).collect()))
     assert before == after and sum(before.values()) > 0
+
+
+# Made-up messages: numbers keep their text, other JSON types aren't text.
+@pytest.mark.parametrize(
+    "sent,expected",
+    [("1e3", "1e3"), ("1.10", "1.10"), ("-0.5E+2", "-0.5E+2"), ("12", "12"), ('"1e3"', "1e3"), ('"true"', "true"), ('"say \\"hi\\""', 'say "hi"'),
+     ("true", None), ("[1]", None), ('{"a": 1}', None), ("null", None)],
+)
+def test_text_fields_as_sent(spark, sent, expected):
+    row = decode_one(spark, f'{{"user_id": "u", "error_message": {sent}, "status_code": 500}}'.encode())
+    assert (row.error_message, row.user_id, row.status_code) == (expected, "u", 500)
+
+
+@pytest.mark.parametrize("text", ["2026-02-03T10:00:00+02:00\\n", "2026-02-03T10:00:00\\n", "2026-02-03T10:00:00+99:99", "2026-02-03T10:00:00+10:60"])
+def test_times_that_are_almost_right(spark, text):
+    row = decode_one(spark, f'{{"timestamp": "{text}", "user_id": "u"}}'.encode())
+    assert (row.event_time, row.user_id) == (None, "u")

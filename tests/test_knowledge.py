@@ -239,3 +239,14 @@ def test_alert_store_appends_once(spark, tmp_path):
     tables.append_alerts(spark, new, path)
     tables.append_alerts(spark, new, path)
     assert sorted(r.alert_id for r in tables.read_alerts(spark, path).collect()) == ["a", "b"]
+
+
+def test_rebuild_without_chunks_and_with_another_model(spark, tmp_path):
+    from spark_triage.plans import knowledge
+
+    rows = spark.sql("select 'kb' collection, 'd' doc_id, 0 chunk_index, 'text' text, 'own-model' embedder, array(1f, 2f) embedding")
+    knowledge.replace_collection(spark, str(tmp_path), "kb", rows)
+    found = knowledge.read_collection(spark, str(tmp_path), "kb").collect()
+    assert [(r.text, r.embedder) for r in found] == [("text", "own-model")]
+    knowledge.replace_collection(spark, str(tmp_path), "kb", rows.limit(0))
+    assert knowledge.read_collection(spark, str(tmp_path), "kb").count() == 0

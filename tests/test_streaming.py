@@ -261,3 +261,25 @@ def test_alert_sink_survives_restart_and_full_replay(spark, tmp_path, no_empty_b
     after = sorted(r.alert_id for r in spark.read.parquet(alerts_path).collect())
     model = sorted(r.alert_id for r in replay.micro_batch_alerts(replay_rows(spark, records)).collect())
     assert first == after == model and len(model) == 3
+
+
+def test_partitions_that_land_one_after_another_are_all_delivered(spark, tmp_path):
+    from spark_triage.plans.streams import log_stream_source
+    from spark_triage.sources.logs import RECORD_SCHEMA
+
+    (tmp_path / "tables").mkdir()
+    folder = str(tmp_path / "tables" / "log_records.parquet")
+    for part in range(3):  # 24 hourly records each, then one stored copy
+        rows = [("t", part, n, dt.datetime(2026, 2, 2) + dt.timedelta(hours=n), None, b"{}") for n in [*range(24), 3]]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    assert log_stream_source(spark, str(tmp_path / "tables")).count() == 72
+
+
+def test_another_outage_under_a_used_alert_id_is_an_error(spark, tmp_path):
+    path, write = str(tmp_path / "alerts"), jobs.explain_and_store
+    alert = "select 'id' alert_id, timestamp'2026-02-02 {}:00:00' alert_time, 9L total_count, 8L error_count, 0.9D error_rate, 'down' evidence"
+    for _ in range(2):
+        write(spark.sql(alert.format("10")), path, None, None)
+    assert spark.read.parquet(path).count() == 1
+    with pytest.raises(ValueError, match="another alert"):
+        write(spark.sql(alert.format("11")), path, None, None)

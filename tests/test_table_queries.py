@@ -13,6 +13,7 @@ CASES = [
     (metrics.metrics_chronological, tables_sql.METRICS_CHRONOLOGICAL_SQL),
     (metrics.dashboard_metrics, tables_sql.DASHBOARD_METRICS_SQL),
     (metrics.status_series_pivot, tables_sql.STATUS_SERIES_PIVOT_SQL),
+    (metrics.metrics_daily_rollup, tables_sql.METRICS_DAILY_ROLLUP_SQL),
     (metrics.metrics_partitioned_sink, tables_sql.METRICS_PARTITIONED_SINK_SQL),
     (alerts.alerts_table_scan, tables_sql.ALERTS_TABLE_SCAN_SQL),
     (alerts.latest_alerts, tables_sql.LATEST_ALERTS_SQL),
@@ -41,3 +42,13 @@ def test_alert_sink_keeps_stored_rows_and_adds_new_once(spark, sf001):
     assert after.count() == stored.count() + new.count()
     assert after.select("alert_id").distinct().count() == after.count()
     assert stored.exceptAll(after.select(*stored.columns)).count() == 0
+
+
+def test_daily_counts_replace_only_their_days(spark, tmp_path):
+    from spark_triage.sources import tables
+
+    path = str(tmp_path / "daily")
+    for rows in (["200, 5L, date'2026-01-01'", "200, 7L, date'2026-01-02'"], ["500, 9L, date'2026-01-02'"], ["500, 9L, date'2026-01-02'"]):
+        tables.write_daily_counts(spark.sql("select * from values " + ", ".join(f"({r})" for r in rows) + " t(status_code, event_count, event_date)"), path)
+    found = sorted((r.event_date.day, r.status_code, r.event_count) for r in tables.read_daily_counts(spark, path).collect())
+    assert found == [(1, 200, 5), (2, 500, 9)]
