@@ -48,9 +48,7 @@ class MergeAutomaton:
 
     def __init__(self, symbols: dict[str, int]):
         self.labels = dict(symbols)
-        self._longest: dict[str, int] = {}  # first two symbols -> length of the longest such label
-        for symbol in symbols:
-            self._longest[symbol[:2]] = len(symbol)
+        self._longest: dict[str, int] = {}  # first four symbols -> length of the longest such label
         self._cut: dict[tuple[int, int], int] = {}  # (state, label) -> merge that cut the arc
         self._parts: dict[int, tuple[int, int, int]] = {}  # label -> (u, v, merge that made it)
         self._known: dict[tuple[int, int], bool] = {}
@@ -62,8 +60,8 @@ class MergeAutomaton:
         self._cut[left, right] = time
         self._parts[label] = (left, right, time)
         self.labels[u + v] = label
-        start = (u + v)[:2]
-        self._longest[start] = max(self._longest.get(start, 1), len(u) + len(v))
+        start = (u + v)[:4]
+        self._longest[start] = max(self._longest.get(start, 3), len(u) + len(v))
 
     def has_arc(self, state: int, label: int) -> bool:
         """Whether ``label`` may follow the token that leads to ``state``."""
@@ -105,7 +103,7 @@ class MergeAutomaton:
         position, size, end = 0, len(word), len(word)
         while position < end:
             state = path[-1] if path else _START
-            longest = self._longest.get(word[position : position + 2], 1)
+            longest = self._longest.get(word[position : position + 4], 3)
             for length in range(min(longest, size, end - position), 0, -1):
                 label = self.labels.get(word[position : position + length])
                 if label is not None and position + length not in dead and self.has_arc(state, label):
