@@ -32,7 +32,7 @@ from spark_triage.llm.components import connected
 from spark_triage.llm.shingles import fold, shingle_set
 
 RING = 1 << 20
-COORDINATES = 240
+COORDINATES = 512
 BANDS, BAND_ROWS = 32, 5
 _BLOCK = 1500  # documents of one band compared at once
 _BROADCAST_IDS = 1_000_000
