@@ -11,7 +11,8 @@ copies isn't compared pair by pair:
 
 1. every document of a shared band against the band's first document;
 2. where a band still holds documents of different components, those pairs of
-   them whose signatures leave the wanted similarity possible.
+   them whose signatures leave the wanted similarity possible.  They are compared
+   where the band is gathered, and only links that join components leave it.
 
 Documents with the same shingle set are one node from the start.
 """
@@ -35,6 +36,7 @@ RING = 1 << 20
 COORDINATES = 512
 BANDS, BAND_ROWS = 32, 5
 _BLOCK = 1500  # documents of one band compared at once
+_BLOCK_SHINGLES = 2_000_000  # and their shingles, which bounds memory for long texts
 _BROADCAST_IDS = 1_000_000
 
 
@@ -119,17 +121,19 @@ def near_duplicates(
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = checkpoint(texts.select("key", described(F.col("text"), size).alias("d")).select("key", "d.*"))
     nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("key").alias("key"), *(F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
     )
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("members")).where("members > 1")
-    shared = checkpoint(banded.join(shared, "band"))
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(
+        F.min("node").alias("first"), F.count("*").alias("members"), F.sum("n_shingles").alias("shingles")
+    ).where("members > 1")
+    shared = checkpoint(banded.drop("n_shingles").join(shared, "band"))
 
     candidates = shared.select("node").distinct()
     sets = _candidate_sets(texts, nodes.join(candidates, "node").select("node", "key"), size)
     pairs = shared.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = checkpoint(_confirmed(pairs, sets, percent))
-    more = _confirmed(_open_pairs(shared, nodes, connected(links), percent), sets, percent)
+    more = _links_between(shared, nodes, sets, connected(links), percent)
     roots = connected(links.union(more))
 
     groups = rows.where("node is not null").groupBy("node").agg(F.min("key").alias("least"))
@@ -165,38 +169,54 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100) * F.col("common") >= F.lit(percent) * (F.col("sizes") - F.col("common"))).select("a", "b")
 
 
-def _open_pairs(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one band and different components that may still be similar enough.
+def _links_between(shared: DataFrame, nodes: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different components of one band, as many as connecting them takes.
 
-    A pair is left out only if its signatures agree in fewer coordinates than
-    four standard deviations below the wanted similarity.  Bands with many
-    documents are compared block by block, in as many tasks.
+    A pair is left out only if it is connected already or if its signatures
+    agree in fewer coordinates than four standard deviations below the wanted
+    similarity.  Bands with many or long documents are compared block by block,
+    in as many tasks.
     """
     wanted = percent / 100
     least = COORDINATES * wanted - 4 * math.sqrt(COORDINATES * wanted * (1 - wanted))
-    members = shared.select("band", "node", "members").join(roots, "node", "left")
+    members = shared.select("band", "node", "members", "shingles").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     open_bands = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     members = members.join(open_bands.where("low < high").select("band"), "band")
-    members = members.join(nodes.select("node", "bands", "sketch"), "node")
-    blocks = F.ceil(F.col("members") / _BLOCK)
-    members = members.withColumn("own", F.pmod("node", blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    blocks = F.ceil(F.greatest(F.col("members") / _BLOCK, F.col("shingles") / _BLOCK_SHINGLES))
+    members = members.select("band", "node", "root", blocks.alias("blocks"))
+    members = members.join(nodes.select("node", "bands", "sketch"), "node").join(sets, "node")
+    members = members.withColumn("own", F.pmod("node", "blocks"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
     members = members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def compare(group: pa.Table) -> pa.Table:
-        node, root, own = (group[name].to_numpy() for name in ("node", "root", "own"))
+        node, root, own = (group[name].to_numpy().copy() for name in ("node", "root", "own"))
         sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint8).reshape(len(node), -1)
-        bands = np.array(group["bands"].to_pylist())
+        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         band, across = group["band"][0].as_py(), group["low"][0].as_py() != group["high"][0].as_py()
-        found = [np.empty((0, 2), np.int64)]
+        lists = group["shingles"].combine_chunks()
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        number = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+        shingles = np.split(number, np.cumsum(size)[:-1])
+        marked = np.zeros(len(number), bool)
+        found = []
         for i in range(len(node)):
-            others = np.flatnonzero((root != root[i]) & (node > node[i]) & ((own != own[i]) | (not across)))
+            others = (root != root[i]) & (node > node[i]) & ((own != own[i]) | (not across))
+            others &= 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
+            others = np.flatnonzero(others)
+            # A pair that shares several bands is compared in the first of them.
+            others = others[bands[others, (bands[others] == bands[i]).argmax(axis=1)] == band]
             others = others[(sketch[others] == sketch[i]).sum(axis=1) >= least]
-            # A pair that shares several bands is reported by the first of them.
-            first = (bands[others] == bands[i]).argmax(axis=1)
-            others = others[bands[i][first] == band]
-            found.append(np.stack([np.full(len(others), node[i]), node[others]], axis=1))
-        pairs = np.concatenate(found)
+            marked[shingles[i]] = True
+            for j in others:
+                if root[j] != root[i]:
+                    common = np.count_nonzero(marked[shingles[j]])
+                    if 100 * common >= percent * (size[i] + size[j] - common):
+                        found.append((node[i], node[j]))
+                        root[root == root[j]] = root[i]
+            marked[shingles[i]] = False
+        pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return members.groupBy("band", "low", "high").applyInArrow(compare, "a long, b long")
