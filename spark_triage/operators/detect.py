@@ -41,11 +41,19 @@ def with_window(df: DataFrame, window: str = config.WINDOW, time: str = "event_t
     return df.where(F.col(time).isNotNull()).withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def stats_columns(error_status: int = config.ERROR_STATUS) -> list[Column]:
-    """The three statistics as aggregate expressions."""
+def errors_only(logs: DataFrame, error_status: int = config.ERROR_STATUS) -> DataFrame:
+    """All rows, but with status and message only where they count as errors,
+    which is all that detection needs."""
+    error = is_error(error_status=error_status)
+    return logs.withColumns({name: F.when(error, F.col(name)) for name in ("status_code", "error_message")})
+
+
+def stats_columns(error: Column | None = None, error_status: int = config.ERROR_STATUS) -> list[Column]:
+    """The two counts as aggregate expressions."""
+    error = is_error(error_status=error_status) if error is None else error
     return [
         F.count(F.lit(1)).alias("total_count"),
-        F.count_if(is_error(error_status=error_status)).alias("error_count"),
+        F.count_if(error).alias("error_count"),
     ]
 
 
@@ -53,10 +61,14 @@ def with_rate(df: DataFrame) -> DataFrame:
     return df.withColumn("error_rate", F.try_divide(F.col("error_count").cast("double"), F.col("total_count")))
 
 
-def error_stats(logs: DataFrame, window: str = config.WINDOW, error_status: int = config.ERROR_STATUS) -> DataFrame:
-    """Per window with rows: ``total_count``, ``error_count``, ``error_rate``."""
+def error_stats(
+    logs: DataFrame, window: str = config.WINDOW, error_status: int = config.ERROR_STATUS, error: Column | None = None
+) -> DataFrame:
+    """Per window with rows: ``total_count``, ``error_count``, ``error_rate``.
+
+    ``error`` says which rows are errors, for rows without status and message."""
     return with_rate(
-        with_window(logs, window).groupBy("window_start", "window_end").agg(*stats_columns(error_status))
+        with_window(logs, window).groupBy("window_start", "window_end").agg(*stats_columns(error, error_status))
     )
 
 

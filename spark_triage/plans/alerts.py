@@ -58,9 +58,7 @@ def dashboard_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the newly detected alerts to (a working copy of) the stored
-    table, twice; the second append adds nothing.  Returns the table."""
+    table; ids that are stored already are left alone.  Returns the table."""
     path = log_plans._alert_table_copy(spark, tables_dir)
-    for _ in range(2):
-        fresh = log_plans.new_window_alerts(spark, tables_dir, tables.read_alerts(spark, path))
-        tables.append_alerts(spark, fresh, path)
+    tables.append_alerts(spark, log_plans.new_window_alerts(spark, tables_dir, tables.read_alerts(spark, path)), path)
     return read_current_alerts(spark, path)

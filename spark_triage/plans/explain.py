@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spark_triage import config
 from spark_triage.functions.text import alert_key
-from spark_triage.operators import detect, explain, retrieval
+from spark_triage.operators import explain, retrieval
 from spark_triage.plans import knowledge
 from spark_triage.plans import logs as log_plans
 from spark_triage.sources import tables
@@ -59,7 +59,7 @@ def spike_prompts(spikes: DataFrame, kb: DataFrame, key: str = "window_start") -
 
 def alert_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evidence, runbook context and prompt for every error spike."""
-    spikes = config.checkpoint(detect.spike_windows(log_plans._logs(spark, tables_dir)))
+    spikes = config.checkpoint(log_plans.error_spike_windows(spark, tables_dir))
     kb = config.checkpoint(knowledge.build_knowledge_base(spark, tables_dir))
     return spike_prompts(spikes, kb).select("window_start", "evidence", "context", "prompt")
 
@@ -100,8 +100,6 @@ def explain_alerts(spark: SparkSession, tables_dir: str, model: explain.ModelFac
     """For each new error spike: evidence, runbook context, a model note, and
     one stored alert row.  A second run adds nothing and calls no model."""
     path = log_plans._alert_table_copy(spark, tables_dir)
-    spikes = config.checkpoint(detect.spike_windows(log_plans._logs(spark, tables_dir)))
+    spikes = config.checkpoint(log_plans.error_spike_windows(spark, tables_dir))
     kb = config.checkpoint(knowledge.build_knowledge_base(spark, tables_dir))
-    added = config.checkpoint(explain_new_alerts(spark, spikes, kb, path, model))
-    explain_new_alerts(spark, spikes, kb, path, model)
-    return added
+    return explain_new_alerts(spark, spikes, kb, path, model)

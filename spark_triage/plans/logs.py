@@ -23,6 +23,16 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.decoded_logs(spark, config.table_path(tables_dir, "log_records"))
 
 
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    config.use_utc(spark)
+    return L.landed_logs(spark, config.table_path(tables_dir, "log_records"))
+
+
+def _detection_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record with message text on error rows only."""
+    return L.unique_records(detect.errors_only(_landed(spark, tables_dir)))
+
+
 def log_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record's message decoded into the five typed log fields."""
     return _logs(spark, tables_dir).select(*L.RECORD_KEY, "kafka_time", *L.LOG_COLUMNS)
@@ -45,7 +55,8 @@ def log_decode_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows that count as errors."""
-    return detect.error_logs(_logs(spark, tables_dir)).select(*L.RECORD_KEY, "event_time", "error_message")
+    errors = L.unique_records(detect.error_logs(_landed(spark, tables_dir)))
+    return errors.select(*L.RECORD_KEY, "event_time", "error_message")
 
 
 def log_publish_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,22 +79,23 @@ def status_counts_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, errors and error rate per 30-second window."""
-    return detect.error_stats(_logs(spark, tables_dir))
+    flagged = _landed(spark, tables_dir).select(*L.RECORD_KEY, "event_time", detect.is_error().alias("failed"))
+    return detect.error_stats(L.unique_records(flagged), error=F.col("failed"))
 
 
 def distinct_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct error messages per 30-second window."""
-    return detect.distinct_errors(_logs(spark, tables_dir))
+    return detect.distinct_errors(L.unique_records(detect.error_logs(_landed(spark, tables_dir))))
 
 
 def alert_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30-second windows whose rate and count pass both thresholds."""
-    return detect.alert_rule(detect.error_stats(_logs(spark, tables_dir)))
+    return detect.alert_rule(error_stats(spark, tables_dir))
 
 
 def evidence_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to 10 distinct error messages per firing window, ranked."""
-    logs = _logs(spark, tables_dir)
+    logs = _detection_logs(spark, tables_dir)
     return detect.evidence_sample(detect.alert_rule(detect.error_stats(logs)), detect.distinct_errors(logs))
 
 
@@ -94,12 +106,12 @@ def evidence_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_spike_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics and evidence of every firing 30-second window."""
-    return detect.spike_windows(_logs(spark, tables_dir))
+    return detect.spike_windows(_detection_logs(spark, tables_dir))
 
 
 def new_window_alerts(spark: SparkSession, tables_dir: str, stored: DataFrame) -> DataFrame:
     """Spike windows as alert rows under repeatable keys, minus the stored ids."""
-    spikes = detect.spike_windows(_logs(spark, tables_dir))
+    spikes = error_spike_windows(spark, tables_dir)
     alerts = spikes.select(
         alert_key(config.ALERT_KEY_PREFIX, F.col("window_start")).alias("alert_id"),
         F.col("window_end").alias("alert_time"),
@@ -115,10 +127,9 @@ def new_window_alerts(spark: SparkSession, tables_dir: str, stored: DataFrame) -
 
 def alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-run detection over the stored history and append the alerts that
-    are not stored yet; a second run adds nothing.  Returns the rows added."""
+    are not stored yet, so that running it again adds nothing.  Returns the rows added."""
     path = _alert_table_copy(spark, tables_dir)
     stamp = tables.append_alerts(spark, new_window_alerts(spark, tables_dir, tables.read_alerts(spark, path)), path)
-    tables.append_alerts(spark, new_window_alerts(spark, tables_dir, tables.read_alerts(spark, path)), path)
     added = tables.read_alerts(spark, path).where(F.col("created_at") == F.lit(stamp).cast("timestamp"))
     return added.drop("created_at")
 
@@ -138,13 +149,11 @@ def metrics_backfill(
     day is replaced.  Returns what the table holds for that batch."""
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
-    counts = metrics.status_counts(_logs(spark, tables_dir)).where(
-        (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-    )
+    own = _landed(spark, tables_dir).where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    counts = metrics.status_counts(L.unique_records(own))
     rows = counts.withColumn("event_date", F.lit(day)).withColumn("batch_id", F.lit(batch_id).cast("long"))
     path = config.run_folder(spark, "metrics")
     tables.write_metrics(rows, path)
-    tables.write_metrics(rows, path)
     table = tables.read_metrics(spark, path, with_window_end=True)
     return table.where((F.col("event_date") == F.lit(day)) & (F.col("batch_id") == batch_id)).select(
         "window_start", "window_end", "status_code", "event_count", "event_date", "batch_id"

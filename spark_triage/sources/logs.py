@@ -65,21 +65,21 @@ def decode_logs(records: DataFrame, value: str = "msg_value", keep: list[str] |
     )
 
 
+def landed_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Decoded log rows of a landed records table, stored copies included.
+
+    Copies are equal, so rows can be filtered and columns reduced before
+    ``unique_records`` shuffles what is left.
+    """
+    return decode_logs(read_log_records(spark, path))
+
+
 def decoded_logs(spark: SparkSession, path: str) -> DataFrame:
     """Decoded log rows, one per record, from a landed records table.
 
-    Normally decoding runs before de-duplication, so that the shuffle
-    carries only the decoded columns a query uses (Catalyst prunes the
-    rest).  When the table arrives in fewer partitions than the cluster has
-    cores, the records are first hash-partitioned by record id instead: the
-    decoding then runs on every core and the de-duplication reuses that
-    partitioning, so no shuffle is added.
+    The shuffle carries only the decoded columns that a query uses.
     """
-    records = read_log_records(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        records = records.repartition(cores, *RECORD_KEY)
-    return unique_records(decode_logs(records))
+    return unique_records(landed_logs(spark, path))
 
 
 def decode_failures(records: DataFrame, value: str = "msg_value") -> DataFrame:

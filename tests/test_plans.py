@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from spark_triage.operators import detect, metrics
+from spark_triage.plans import logs as log_plans
 from spark_triage.sources import logs, tables
 
 
@@ -19,6 +20,13 @@ def test_detection_runs_without_python_and_reads_only_needed_columns(spark, sf00
     assert "msg_key" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_rows_are_narrow_before_copies_are_dropped(spark, sf001):
+    stats = plan_text(log_plans.error_stats(spark, sf001))
+    assert "first(failed" in stats and "SortAggregate" not in stats and "first(error_message" not in stats
+    below_shuffle = plan_text(log_plans.distinct_errors(spark, sf001)).split("hashpartitioning(topic")[1]
+    assert "Filter" in below_shuffle and "= 500" in below_shuffle
+
+
 def test_trailing_range_prunes_date_partitions(spark, tmp_path):
     d = dt.datetime(2026, 1, 1)
     rows = spark.createDataFrame(

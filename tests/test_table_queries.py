@@ -44,6 +44,13 @@ def test_alert_sink_keeps_stored_rows_and_adds_new_once(spark, sf001):
     assert stored.exceptAll(after.select(*stored.columns)).count() == 0
 
 
+def test_second_detection_run_adds_no_alert(spark, sf001):
+    from spark_triage.plans import logs
+
+    stored = alerts.alert_sink(spark, sf001)
+    assert logs.new_window_alerts(spark, sf001, stored).count() == 0
+
+
 def test_daily_counts_replace_only_their_days(spark, tmp_path):
     from spark_triage.sources import tables
 
