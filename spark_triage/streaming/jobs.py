@@ -74,9 +74,13 @@ def metrics_writer(path: str) -> Callable[[DataFrame, int], None]:
         rows = batch.withColumn("event_date", F.to_date("window_start")).withColumn("batch_id", F.lit(batch_id).cast("long"))
         counts = ["window_start", "status_code", "event_count"]
         stored = tables.read_metrics(batch.sparkSession, path).where(F.col("batch_id") == batch_id).select(counts)
-        if not stored.exceptAll(rows.select(counts)).isEmpty():
-            raise ValueError(f"{path} holds other counts of batch {batch_id}; a new checkpoint needs a new metrics table")
-        tables.write_metrics(rows, path)
+        rows = rows.persist()  # otherwise every use below reads the source and the running state again
+        try:
+            if not stored.isEmpty() and not stored.exceptAll(rows.select(counts)).isEmpty():
+                raise ValueError(f"{path} holds other counts of batch {batch_id}; a new checkpoint needs a new metrics table")
+            tables.write_metrics(rows, path)
+        finally:
+            rows.unpersist()
 
     return write
 
@@ -171,10 +175,15 @@ def alerts_writer(
     anew for every batch, so a rebuilt collection is used at once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spikes = batch_alerts(batch, batch_id).withColumn(
-            "alert_id", batch_alert_key(config.BATCH_ALERT_KEY_PREFIX, F.col("batch_id"))
-        )
-        explain_and_store(config.checkpoint(spikes), alerts_path, kb() if callable(kb) else kb, model)
+        batch = batch.persist()
+        try:
+            spikes = config.checkpoint(batch_alerts(batch, batch_id).withColumn(
+                "alert_id", batch_alert_key(config.BATCH_ALERT_KEY_PREFIX, F.col("batch_id"))
+            ))
+        finally:
+            batch.unpersist()
+        if not spikes.isEmpty():
+            explain_and_store(spikes, alerts_path, kb() if callable(kb) else kb, model)
 
     return write
 
