@@ -69,8 +69,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines of eight or more words that an earlier place has."""
-    return lines.drop_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), least_words=8)
+    """Every document without the lines that an earlier place has; only lines without a word may repeat."""
+    return lines.drop_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), least_words=1)
 
 
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

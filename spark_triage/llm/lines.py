@@ -58,8 +58,11 @@ def _kept(text: Column, spans: Column) -> Column:
     return keep(text, spans)
 
 
-def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8) -> DataFrame:
-    """``documents`` without the lines of ``least_words`` or more that an earlier place has.
+def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 1) -> DataFrame:
+    """``documents`` without the lines of ``least_words`` or more words that an earlier place has.
+
+    Words are parted by white space, so that a line in a script without spaces
+    is one word.  Lines without a word always stay.
 
     Places are ranked by ``key`` (null first), then by offset.  ``text`` loses
     the repeated lines; the added column ``removed`` holds their ``(start,

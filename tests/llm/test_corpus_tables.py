@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from spark_triage.llm import chat, lines, shards
+from spark_triage.llm import chat, jobs, lines, shards
 
 # All texts and conversations here are made up for the test.
 
@@ -29,6 +29,13 @@ def test_repeated_lines(spark):
     assert lines.drop_repeated_lines(table.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_too(spark, tmp_path):
+    texts = [(1, "Read more\n\nfirst"), (2, "second\n\nread  more\n版权所有不得转载"), (3, "版权所有不得转载\n\nthird")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text for r in jobs.without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert found == {1: "Read more\n\nfirst", 2: "second\n\n版权所有不得转载", 3: "\nthird"}
+
+
 def test_snapshots(spark):
     talk = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "ok")]
     logged = {1: talk[:1], 2: talk[:2], 3: talk, 4: talk, 5: [talk[1], talk[0]], 6: [("user", "hi"), ("assistant", "other")], 7: [("user", "")]}
