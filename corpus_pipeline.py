@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_triage.config import run_folder, table_path
+from spark_triage.config import numbered, run_folder, table_path
 from spark_triage.llm import bpe, langid, neardup, packing, substrings
 from spark_triage.llm.jobs import tokenizer_path
 
@@ -23,9 +23,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
-    copies = neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group that shares most of its five-word shingles.
+
+    Rows are told apart by a number of their own, since ids may repeat or be
+    null.  The smallest id of a group stays, a null one only if there is no other.
+    """
+    rows = numbered(docs, "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    copies = neardup.near_duplicates(rows.withColumn("_place", place), key="_place").where("not kept")
+    return rows.join(copies.select("_place._row"), "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spike rule: both thresholds are strict.
 ERROR_RATE_THRESHOLD = 0.20
@@ -82,6 +83,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/spark-triage/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, with a number of its own for each row in column ``name``.
+
+    Stored as Parquet, so that later steps read only the columns they need.
+    """
+    folder = run_folder(df.sparkSession, "numbered")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of input table ``name`` inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -32,3 +32,16 @@ def test_stages(spark, data_root, tmp_path):
     assert all(passage not in r.text and r.text for r in seen["cut_repeated_passages"].values())
     assert set(seen["pack_sequences"]) == {900003, 900005, 900006}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_stored_twice(spark):
+    dice = random.Random(4)
+    text = lambda: " ".join(f"w{dice.randrange(10**6)}" for _ in range(60))
+    twice, unnamed, shared, other = text(), text(), text(), text()  # made up for the test
+    rows = [(1, twice), (1, twice), (None, unnamed), (None, unnamed), (3, shared), (4, shared), (4, other), (None, shared)]
+    docs = spark.createDataFrame([(i, t, "en", "made", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    docs = corpus_pipeline.drop_near_copies(spark, docs, "")
+    expected = sorted([(1, twice), (0, unnamed), (3, shared), (4, other)])
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == expected
+    docs = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == expected
