@@ -45,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2048."""
+    """Every document's tokens and their place in sequences of 2048."""
     return packing.pack(docs, bpe.load_tokenizer(spark, tokenizer_path()))
 
 

@@ -64,8 +64,10 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as token sequences of 2048, with the place of every piece."""
-    return packing.pack(_documents(spark, tables_dir), bpe.load_tokenizer(spark, tokenizer_path()), capacity=2048)
+    """All documents as token sequences of 2048: the place of every piece and a digest of its tokens."""
+    packed = packing.pack(_documents(spark, tables_dir), bpe.load_tokenizer(spark, tokenizer_path()), capacity=2048)
+    digest = packing.ids_crc32(F.col("ids")).alias("ids_crc32")
+    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset")
 
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

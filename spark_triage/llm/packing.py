@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_triage.config import checkpoint
+from spark_triage.config import checkpoint, numbered
 from spark_triage.llm.bpe import packed_ids
 
 _LOTS = 64  # parts of each length that are numbered apart, since one length may be most of all pieces
@@ -165,45 +165,62 @@ def _substitute(sequences: _Sequences, open_: list[tuple[int, int, int]], pieces
 
 
 def _cut(text: Column, tokenizer: Broadcast, capacity: int, end: int) -> Column:
-    """Array of a text's pieces: ``piece``, ``start``, ``length``, ``ids_crc32``."""
-    kind = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
+    """Array of a text's pieces: ``piece``, ``start``, ``length``, ``ids``."""
     last = np.array([end], "<u4").tobytes()
 
-    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
+    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:array<int>>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = []
-            for text in texts:
-                ids = packed_ids(text.as_py(), tokenizer) + last
-                parts = [ids[start : start + 4 * capacity] for start in range(0, len(ids), 4 * capacity)]
-                rows.append([
-                    {"piece": i, "start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
-                    for i, part in enumerate(parts)
-                ])
-            yield pa.array(rows, kind)
+            rows = [packed_ids(text.as_py(), tokenizer) + last for text in texts]
+            sizes = np.array([len(row) // 4 for row in rows], np.int64)
+            pieces = -(-sizes // capacity)
+            piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(np.repeat(sizes, pieces) - piece * capacity, capacity)
+            ids = pa.ListArray.from_arrays(_offsets(length), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+            columns = [pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(length), ids]
+            parts = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"])
+            yield pa.ListArray.from_arrays(_offsets(pieces), parts)
 
     return cut(text)
 
 
+def _offsets(lengths: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+
+
+def ids_crc32(ids: Column) -> Column:
+    """CRC-32 of each ``array<int>`` as little-endian 32-bit integers."""
+
+    @F.arrow_udf("long")
+    def digest(batch: pa.Array) -> pa.Array:
+        values = memoryview(batch.flatten().to_numpy().astype("<i4", copy=False))
+        ends = np.cumsum(batch.value_lengths().to_numpy())
+        return pa.array([zlib.crc32(values[start:end]) for start, end in zip([0, *ends[:-1]], ends, strict=True)], pa.int64())
+
+    return digest(ids)
+
+
 def pack(
     documents: DataFrame, tokenizer: Broadcast, key: str = "doc_id", text: str = "text", capacity: int = 2048, end: int = 0
 ) -> DataFrame:
-    """Where each piece of each document lies: one row per piece.
+    """The token ids of each piece of each document and where they lie: one row per piece.
 
     A document is its tokens and then ``end``; a null text has only the
     latter.  Documents over ``capacity`` are cut into full pieces and a rest.
     The columns are ``key``, ``piece``, ``start`` (tokens of the document before
-    it), ``length``, ``ids_crc32`` (over little-endian 32-bit ids),
-    ``sequence_id`` and ``offset``.  Rows with null or repeated keys are packed
+    it), ``length``, ``ids``, ``sequence_id`` and ``offset``; a sequence is the
+    ``ids`` of its pieces in order of ``offset``.  Rows with null or repeated keys are packed
     like any others; further columns are ignored.
     """
     spark = documents.sparkSession
     pieces = documents.select(F.col(key).alias("key"), F.inline(_cut(F.col(text), tokenizer, capacity, end)))
-    pieces = pieces.withColumn("lot", F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(_LOTS)))
-    lot = Window.partitionBy("length", "lot").orderBy("key", "piece", "ids_crc32")
-    pieces = checkpoint(pieces.withColumn("rank", F.row_number().over(lot).cast("long")))
+    pieces = numbered(pieces.withColumn("digest", F.xxhash64("ids")), "row")
+    lot = Window.partitionBy("length", "lot").orderBy("key", "piece", "digest")
+    ranked = pieces.select("row", "key", "piece", "length", "digest")  # the ids stay where they are
+    ranked = ranked.withColumn("lot", F.pmod(F.xxhash64("key", "piece", "digest"), F.lit(_LOTS)))
+    ranked = checkpoint(ranked.select("row", "length", "lot", F.row_number().over(lot).cast("long").alias("rank")))
 
-    sizes = sorted(pieces.groupBy("length", "lot").count().collect())  # at most capacity x lots rows
+    sizes = sorted(ranked.groupBy("length", "lot").count().collect())  # at most capacity x lots rows
     counts: dict[int, int] = {}
     before: dict[int, int] = {}
     for length, part, n in sizes:
@@ -221,5 +238,5 @@ def pack(
         run = runs[np.searchsorted(runs[:, 0] << 44 | runs[:, 1], length << 44 | rank, side="right") - 1]
         return pa.StructArray.from_arrays([pa.array(run[:, 3] + rank - run[:, 1]), pa.array(run[:, 4])], fields=list(kind))
 
-    placed = pieces.withColumn("at", place("length", "lot", "rank"))
-    return placed.select(F.col("key").alias(key), "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset")
+    placed = pieces.join(ranked.select("row", place("length", "lot", "rank").alias("at")), "row")
+    return placed.select(F.col("key").alias(key), "piece", "start", "length", "ids", "at.sequence_id", "at.offset")

@@ -31,6 +31,7 @@ def test_stages(spark, data_root, tmp_path):
     assert set(seen["drop_near_copies"]) == {900003, 900005, 900006}
     assert all(passage not in r.text and r.text for r in seen["cut_repeated_passages"].values())
     assert set(seen["pack_sequences"]) == {900003, 900005, 900006}
+    assert all(len(r.ids) == r.length > 1 for r in seen["pack_sequences"].values())
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
 
 
