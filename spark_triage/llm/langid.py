@@ -162,19 +162,20 @@ def _calibrated(model: LanguageModel, texts: list[str], target: np.ndarray, wron
 def train(documents: DataFrame, per_language: int = 1500) -> LanguageModel:
     """Fit a model on a bounded sample of the labelled ``documents`` (text, lang).
 
-    About ``per_language`` whole texts of each language are taken, chosen by
+    About ``per_language`` different texts of each language are taken, chosen by
     the hash of their content, so that the sample doesn't grow with the corpus.
-    Rows with a null text or language are not used.
+    Copies of a text count once.  Rows with a null text or language are not used.
     """
     labelled = documents.select("text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count().collect()  # one row per language
+    different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = different.groupBy("lang").count().collect()  # one row per language
     if not sizes:
         raise ValueError("no labelled texts to learn a language from")
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for row in sizes:
         chosen |= (F.col("lang") == row.lang) & (lot < per_language / row["count"])
-    sample = sorted(labelled.where(chosen).collect())
+    sample = sorted(labelled.where(chosen).distinct().collect())
     return fit([row.text for row in sample], [row.lang for row in sample])
 
 

@@ -38,3 +38,10 @@ def test_held_out_accuracy(spark, data_root):
     known = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
     held = jobs.languages(spark, folder).where("held_out").join(known, "doc_id")
     assert held.where("lang_pred = lang").count() >= 0.95 * held.count()
+
+
+def test_copies_count_once_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(langid, "fit", lambda texts, labels: list(zip(labels, texts, strict=True)))
+    rows = [("a text stored often", "en")] * 400 + [(f"text {i}", "en") for i in range(5)] + [(f"texte {i}", "fr") for i in range(3)] * 300
+    sample = langid.train(spark.createDataFrame(rows, "text string, lang string"), per_language=10)
+    assert sorted(sample) == sorted({(lang, text) for text, lang in rows})
