@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_triage.config import table_path
-from spark_triage.llm import bpe, chat, langid, lines, neardup, packing, shards, substrings, vectors
+from spark_triage.llm import bpe, chat, exactdup, langid, lines, neardup, packing, periodic, search, shards, substrings, vectors
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +94,34 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies_of_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with the same label and a cosine of at least 0.98."""
     return vectors.near_copies(spark.read.parquet(table_path(tables_dir, "embeddings")), cosine=0.98)
+
+
+def periodic_passages(documents: DataFrame) -> DataFrame:
+    """What each document says over and over: its longest periodic stretch of words, and digests
+    of all such stretches and of the text with one period left of each."""
+    found = documents.select("doc_id", periodic.periodic_runs(F.col("text")).alias("r")).select("doc_id", "r.*")
+    places = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"]))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_min(places)
+    length, period = -longest["col1"], longest["period"]
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        longest["start"].alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that answer each text of the benchmark best, by shared terms."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return search.best_documents(_documents(spark, tables_dir), items, k=20)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that differ in nothing but white space, and the one of each that stays."""
+    return exactdup.exact_duplicates(_documents(spark, tables_dir))
