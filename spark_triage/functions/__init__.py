@@ -3,7 +3,8 @@
 from spark_triage.functions.eventtime import parse_event_time
 from spark_triage.functions.logjson import (
     MESSAGE_SCHEMA,
-    decode_message,
+    message_fields,
+    parse_message,
     encode_message,
     failure_reason,
     message_text,
@@ -26,7 +27,8 @@ __all__ = [
     "MESSAGE_SCHEMA",
     "alert_key",
     "batch_alert_key",
-    "decode_message",
+    "message_fields",
+    "parse_message",
     "encode_message",
     "failure_reason",
     "hashed_terms",

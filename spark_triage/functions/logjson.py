@@ -11,6 +11,11 @@ Spark's JSON reader stops after the first value and ignores what follows, so
 the first element of a two-element array whose second element is a sentinel;
 if anything trails the message, the sentinel is not found and the message is
 rejected.
+
+The reader also turns every value of a text field into text, and fractions
+into other digits than were sent.  The few messages where that could matter have
+their strings and fractions marked before they are parsed, so that the value of
+each field can be told by its mark.  Their sentinel says so.
 """
 
 from __future__ import annotations
@@ -22,7 +27,8 @@ from pyspark.sql import types as T
 MESSAGE_FIELDS = ["timestamp", "user_id", "event_type", "status_code", "error_message"]
 
 _SENTINEL_KEY = "\u0000end"
-_SENTINEL_JSON = ',{"\\u0000end":1}]'
+_PLAIN_END = ',{"\\u0000end":1}]'
+_MARKED_END = ',{"\\u0000end":2}]'
 _SENTINEL_TEXT_JSON = ',"\\u0000end"]'
 
 MESSAGE_SCHEMA = T.StructType(
@@ -49,31 +55,42 @@ def message_text(value: Column) -> Column:
 
 
 TEXT_FIELDS = [field for field in MESSAGE_FIELDS if field != "status_code"]
-_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-#: A text field holding a fraction, a boolean, an array or an object, which the JSON reader would rewrite.
-_REWRITTEN = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*(?:[tf\[{{]|-?[0-9]+[.eE])'
+#: A text field, at any depth, with a fraction, a boolean, an array or an object.
+_REWRITTEN = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*+:\s*+(?:[tf\[{{]|-?[0-9]++[.eE])'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+#: From the last match on: whatever comes before the next string after a colon, and that string without its first quote.
+_NEXT_STRING = rf'(?s)\G((?:[^"]|{_STRING}(?!\s*+:\s*+"))*+{_STRING}\s*+:\s*+")({_STRING[1:]})'
+#: The same for the next fraction outside of strings.
+_NEXT_FRACTION = rf'(?s)\G((?:[^"0-9-]|{_STRING}|-?[0-9]++(?![.eE]))*+)(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+_MARK = "="
 
 
-def _as_sent(text: Column, field: str, value: Column) -> Column:
-    """The text of a string or number as it was sent; null for other JSON types."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant"))
-    number = F.regexp_extract(text, rf'"{field}"\s*:\s*({_NUMBER})', 1)
-    return F.when(kind == "STRING", value).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), number)
+def _marked(text: Column) -> Column:
+    """The JSON text with ``=`` before each string value, and fractions as such strings."""
+    fractions = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    return F.regexp_replace(fractions, _NEXT_STRING, f"$1{_MARK}$2")
 
 
-def decode_message(value: Column) -> Column:
-    """Struct of the five message fields; every field is null unless the
-    bytes hold exactly one JSON object."""
+def parse_message(value: Column) -> Column:
+    """The message bytes as read by the JSON reader, for ``message_fields``."""
     text = message_text(value)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(_SENTINEL_JSON)), _WRAPPED_SCHEMA, JSON_OPTIONS)
-    complete = (F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2))[_SENTINEL_KEY] == 1)
-    first = F.try_element_at(parsed, F.lit(1))
-    rewritten = text.rlike(_REWRITTEN)
-    fields = [
-        F.when(rewritten, _as_sent(text, f, first[f])).otherwise(first[f]).alias(f) if f in TEXT_FIELDS else first[f].alias(f)
-        for f in MESSAGE_FIELDS
-    ]
-    return F.when(complete & first.isNotNull(), F.struct(*fields))
+    whole = F.when(text.rlike(_REWRITTEN), F.concat(_marked(text), F.lit(_MARKED_END))).otherwise(F.concat(text, F.lit(_PLAIN_END)))
+    return F.from_json(F.concat(F.lit("["), whole), _WRAPPED_SCHEMA, JSON_OPTIONS)
+
+
+def message_fields(parsed: Column) -> dict[str, Column]:
+    """The five message fields; every field is null unless the bytes hold exactly one JSON object."""
+    first, end = F.try_element_at(parsed, F.lit(1)), F.try_element_at(parsed, F.lit(2))[_SENTINEL_KEY]
+    fields = {}
+    for name in MESSAGE_FIELDS:
+        value = first[name]
+        if name in TEXT_FIELDS:
+            marked = F.when(F.startswith(value, F.lit(_MARK)), F.substring(value, 2, 2**31 - 1)).when(value.rlike("^-?[0-9]+$"), value)
+            value = F.when(end == 1, value).when(end == 2, marked)
+        else:
+            value = F.when(end.isNotNull(), value)
+        fields[name] = F.when(F.size(parsed) == 2, value)
+    return fields
 
 
 def failure_reason(value: Column) -> Column:

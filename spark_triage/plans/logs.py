@@ -69,12 +69,14 @@ def log_publish_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_counts_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per exact event instant and status."""
-    return metrics.status_counts(_logs(spark, tables_dir), window=None)
+    return metrics.status_counts(L.unique_records(_landed(spark, tables_dir)), window=None)
 
 
 def status_counts_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per 30-second event-time window and status."""
-    return metrics.status_counts(_logs(spark, tables_dir)).select("window_start", "window_end", "status_code", "event_count")
+    return metrics.status_counts(L.unique_records(_landed(spark, tables_dir))).select(
+        "window_start", "window_end", "status_code", "event_count"
+    )
 
 
 def error_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

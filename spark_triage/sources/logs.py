@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_triage.functions.eventtime import parse_event_time
-from spark_triage.functions.logjson import decode_message, encode_message, failure_reason
+from spark_triage.functions.logjson import encode_message, failure_reason, message_fields, parse_message
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -53,8 +53,10 @@ def decode_logs(records: DataFrame, value: str = "msg_value", keep: list[str] |
     record columns to carry along (default: the record id and kafka_time).
     """
     keep = RECORD_KEY + ["kafka_time"] if keep is None else keep
-    m = decode_message(F.col(value))
-    return records.select(
+    # As the output of a generator, the parsed message is not worked out again for each use.
+    parsed = records.select(*keep, F.explode(F.array(parse_message(F.col(value)))).alias("_message"))
+    m = message_fields(F.col("_message"))
+    return parsed.select(
         *keep,
         m["timestamp"].alias("timestamp_text"),
         parse_event_time(m["timestamp"]).alias("event_time"),
@@ -77,9 +79,10 @@ def landed_logs(spark: SparkSession, path: str) -> DataFrame:
 def decoded_logs(spark: SparkSession, path: str) -> DataFrame:
     """Decoded log rows, one per record, from a landed records table.
 
-    The shuffle carries only the decoded columns that a query uses.
+    For jobs that need all fields, so that dropping the copies first saves
+    decoding them; others narrow ``landed_logs`` before its copies are dropped.
     """
-    return unique_records(landed_logs(spark, path))
+    return decode_logs(unique_records(read_log_records(spark, path)))
 
 
 def decode_failures(records: DataFrame, value: str = "msg_value") -> DataFrame:

@@ -119,3 +119,21 @@ def test_text_fields_as_sent(spark, sent, expected):
 def test_times_that_are_almost_right(spark, text):
     row = decode_one(spark, f'{{"timestamp": "{text}", "user_id": "u"}}'.encode())
     assert (row.event_time, row.user_id) == (None, "u")
+
+
+# Made-up messages whose known keys also stand inside other values, or twice.
+@pytest.mark.parametrize(
+    "sent,expected",
+    [
+        ('{"extra": {"user_id": 1.5}, "user_id": 2.50}', ("2.50", None, None)),
+        ('{"user_id": 1, "user_id": 7, "event_type": 1.0}', ("7", "1.0", None)),
+        ('{"user_id": "=x", "a": ["s", 1.5, "user_id"], "event_type": [1.5, "x"], "status_code": 5}', ("=x", None, 5)),
+        ('{"user_id": {"user_id": "q"}, "event_type": "a \\" : 1.5 \\\\", "status_code": 5.0}', (None, 'a " : 1.5 \\', None)),
+        ('{"event_type": {"b": [": \\"x"]}, "user_id": ": \\"1.5", "status_code": -3}', (': "1.5', None, -3)),
+        ('{"event_type": 1.5, "user_id": "' + "\\n" * 50_000 + '", "status_code": 0}', ("\n" * 50_000, "1.5", 0)),
+        ('{"user_id": 1.5} x', (None, None, None)),
+    ],
+)
+def test_only_top_level_values_count(spark, sent, expected):
+    row = decode_one(spark, sent.encode())
+    assert (row.user_id, row.event_type, row.status_code) == expected
