@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 
 from spark_triage.sources.logs import RECORD_SCHEMA, decode_logs, unique_records
-from spark_triage.streaming import jobs, replay, source
+from spark_triage.streaming import jobs, source
+from tests import replay
 from tests.streamfiles import UTC, message, write_batches
 
 START = dt.datetime(2024, 1, 1, 0, 0, 0, tzinfo=UTC)
