@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spark_triage import config
 from spark_triage.functions.text import headline, rate_label
@@ -15,11 +16,11 @@ def _alerts_path(tables_dir: str) -> str:
     return config.table_path(tables_dir, "saved_alerts")
 
 
-def read_current_alerts(spark: SparkSession, path: str) -> DataFrame:
+def read_current_alerts(spark: SparkSession, path: str, schema: StructType = tables.ALERT_SCHEMA) -> DataFrame:
     """One row per alert_id, the first written copy winning; a missing table
     reads as empty."""
     config.use_utc(spark)
-    return tables.first_copies(tables.read_alerts(spark, path))
+    return tables.first_copies(tables.read_alerts(spark, path, schema))
 
 
 def latest(alerts: DataFrame, n: int = config.LATEST_ALERTS) -> DataFrame:

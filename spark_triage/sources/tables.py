@@ -44,7 +44,8 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("created_at", T.TimestampType()),
     ]
 )
-ALERT_COLUMNS = [f.name for f in ALERT_SCHEMA.fields]
+#: The same with the runbook passages that the note was written from; alerts stored without them have none.
+EXPLAINED_ALERT_SCHEMA = T.StructType([*ALERT_SCHEMA.fields[:6], T.StructField("context", T.StringType()), *ALERT_SCHEMA.fields[6:]])
 
 COLLECTION_SCHEMA = T.StructType(
     [
@@ -148,16 +149,16 @@ def read_metrics_jdbc(spark: SparkSession, url: str, table: str, properties: dic
 # ---------------------------------------------------------------- alerts
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
+def read_alerts(spark: SparkSession, path: str, schema: T.StructType = ALERT_SCHEMA) -> DataFrame:
     """Every stored alert row as written (copies included)."""
-    return read_or_empty(spark, path, ALERT_SCHEMA)
+    return read_or_empty(spark, path, schema)
 
 
 def first_copies(alerts: DataFrame) -> DataFrame:
     """One row per alert_id: the earliest created_at wins, then the smallest
     insight_text (null last).  Done as an aggregate, so a hot id is combined
     map-side instead of landing whole in one task."""
-    rest = [c for c in ALERT_COLUMNS if c not in ("alert_id", "created_at", "insight_text")]
+    rest = [c for c in alerts.columns if c not in ("alert_id", "created_at", "insight_text")]
     best = F.min(
         F.struct(
             F.col("created_at"),
@@ -166,7 +167,7 @@ def first_copies(alerts: DataFrame) -> DataFrame:
             *[F.col(c) for c in rest],
         )
     ).alias("_best")
-    return alerts.groupBy("alert_id").agg(best).select("alert_id", *[F.col(f"_best.{c}").alias(c) for c in ALERT_COLUMNS[1:]])
+    return alerts.groupBy("alert_id").agg(best).select("alert_id", *[F.col(f"_best.{c}").alias(c) for c in alerts.columns[1:]])
 
 
 def append_alerts(spark: SparkSession, new_alerts: DataFrame, path: str) -> dt.datetime:
@@ -176,10 +177,11 @@ def append_alerts(spark: SparkSession, new_alerts: DataFrame, path: str) -> dt.d
     stored_ids = read_alerts(spark, path).select("alert_id")
     fresh = new_alerts.dropDuplicates(["alert_id"]).join(stored_ids, "alert_id", "left_anti")
     out = fresh.withColumn("created_at", F.lit(stamp).cast("timestamp"))
-    for f in ALERT_SCHEMA.fields:
+    schema = EXPLAINED_ALERT_SCHEMA if "context" in out.columns else ALERT_SCHEMA
+    for f in schema.fields:
         if f.name not in out.columns:
             out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
-    out.select(*[F.col(f.name).cast(f.dataType) for f in ALERT_SCHEMA.fields]).write.mode("append").parquet(path)
+    out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(path)
     return stamp
 
 

@@ -144,9 +144,15 @@ def explain_and_store(
     alerts_path: str,
     kb: DataFrame | None,
     model: explain.ModelFactory | None,
+    ids_name_times: bool = False,
 ) -> None:
     """Explain the spikes not stored yet and append them to the alert table.
-    Stored ids are removed before the model is called."""
+    Stored ids are removed before the model is called.
+
+    A batch number stands for other records once a query has a new checkpoint, so
+    another alert under a stored id is an error.  Where ids name event times
+    (``ids_name_times``) a stored alert simply stays; the runbook passages are then
+    stored, too."""
     from spark_triage.plans.explain import spike_prompts
 
     spark = spikes.sparkSession
@@ -154,7 +160,7 @@ def explain_and_store(
         "alert_id", F.col("alert_time").alias("stored_time"), F.col("evidence").alias("stored_evidence")
     )
     same = F.col("alert_time").eqNullSafe(F.col("stored_time")) & F.col("evidence").eqNullSafe(F.col("stored_evidence"))
-    if not spikes.join(stored, "alert_id").where(~same).isEmpty():
+    if not ids_name_times and not spikes.join(stored, "alert_id").where(~same).isEmpty():
         raise ValueError(f"{alerts_path} holds another alert under the same id; a new checkpoint needs a new alert table")
     fresh = spikes.join(tables.read_alerts(spark, alerts_path).select("alert_id"), "alert_id", "left_anti")
     keep = ["alert_id", "alert_time", "total_count", "error_count", "error_rate", "evidence"]
@@ -162,6 +168,7 @@ def explain_and_store(
         rows = fresh.select(*keep, F.lit(None).cast("string").alias("insight_text"), F.lit(None).cast("string").alias("error"))
     else:
         prompts = spike_prompts(fresh, kb, key="alert_id")
+        keep += ["context"] if ids_name_times else []
         rows = config.checkpoint(explain.generate(prompts, model=model, keep=keep))
     tables.append_alerts(spark, rows, alerts_path)
 

@@ -6,8 +6,10 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spark_triage.plans import streams
+from spark_triage.sources import tables
 from spark_triage.sources.logs import RECORD_SCHEMA, decode_logs, unique_records
 from spark_triage.streaming import catchup
 from tests import replay
@@ -68,19 +70,40 @@ def test_a_micro_batch_cut_short_is_redone(spark, history, tmp_path):
     assert rows_of(stored, expected.drop("event_date").columns) == rows_of(expected.drop("event_date"))
 
 
-def test_alerts_are_explained_once(spark, history, tmp_path):
+@pytest.fixture(scope="module")
+def with_runbook(spark, history, tmp_path_factory):
+    """The same traffic, a made-up runbook, and one stored alert for the first window with a spike."""
     folder, rows = history
-    spark.createDataFrame([], streams.tables.ALERT_SCHEMA).write.parquet(str(tmp_path / "saved_alerts.parquet"))
-    spark.read.parquet(f"{folder}/log_records.parquet").write.parquet(str(tmp_path / "log_records.parquet"))
-    # A made-up runbook.
+    own = str(tmp_path_factory.mktemp("runbook"))
+    spark.read.parquet(f"{folder}/log_records.parquet").write.parquet(f"{own}/log_records.parquet")
     runbook = [("kb/a.md", dt.datetime(2026, 1, 1), 30, bytearray(b"Upstream timeout: call the upstream team."))]
-    spark.createDataFrame(runbook, "path string, modified_at timestamp, length long, content binary").write.parquet(str(tmp_path / "runbook_files.parquet"))
-    alerts = streams.stream_two_sinks(spark, str(tmp_path))
-    columns = ["alert_id", "alert_time", "total_count", "error_count", "error_rate", "evidence"]
-    assert rows_of(alerts, columns) == rows_of(replay.micro_batch_alerts(rows), columns) != Counter()
+    spark.createDataFrame(runbook, "path string, modified_at timestamp, length long, content binary").write.parquet(f"{own}/runbook_files.parquet")
+    first = replay.window_alerts(rows).orderBy("window_start").first()
+    stored = [(first.alert_id, first.window_end, None, None, None, None, "known", None, dt.datetime(2026, 1, 1))]
+    spark.createDataFrame(stored, tables.ALERT_SCHEMA).write.parquet(f"{own}/saved_alerts.parquet")
+    return own, rows, first.alert_id
+
+
+COLUMNS = ["alert_id", "alert_time", "total_count", "error_count", "error_rate", "evidence"]
+
+
+def test_alerts_are_explained_once(spark, with_runbook):
+    folder, rows, known = with_runbook
+    alerts = streams.stream_two_sinks(spark, folder).where(F.col("alert_id") != known)
+    assert rows_of(alerts, COLUMNS) == rows_of(replay.micro_batch_alerts(rows), COLUMNS) != Counter()
     assert alerts.where("insight_text is null or error is not null").count() == 0
 
 
+def test_closed_windows_are_explained_with_their_context(spark, with_runbook):
+    folder, rows, known = with_runbook
+    alerts = streams.stream_window_explained(spark, folder)
+    stored = alerts.where(F.col("alert_id") == known).collect()
+    assert [(r.insight_text, r.context, r.evidence) for r in stored] == [("known", None, None)]
+    new, expected = alerts.where(F.col("alert_id") != known), replay.window_alerts(rows).withColumnRenamed("window_end", "alert_time")
+    assert rows_of(new, COLUMNS) == rows_of(expected.where(F.col("alert_id") != known), COLUMNS) != Counter()
+    assert {r.context for r in new.collect()} == {"Upstream timeout: call the upstream team."}
+
+
 def test_a_later_call_reads_only_new_files(spark, tmp_path):
     folder = str(tmp_path / "log_records.parquet")
     record = lambda n: spark.createDataFrame([("t", 0, n, START, None, b"{}")], RECORD_SCHEMA).coalesce(1)
