@@ -91,7 +91,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The most probable language and its probability."""
-        if text is None or not _LETTER.search(text):
+        if text is None or not self.languages or not _LETTER.search(text):
             return UNDETERMINED, 0.0
         odds = _softmax(self.logits(text) * self.sharpness)
         best = int(odds.argmax())
@@ -165,12 +165,13 @@ def train(documents: DataFrame, per_language: int = 1500) -> LanguageModel:
     About ``per_language`` different texts of each language are taken, chosen by
     the hash of their content, so that the sample doesn't grow with the corpus.
     Copies of a text count once.  Rows with a null text or language are not used.
+    Without any other rows the model knows no language and rejects every text.
     """
     labelled = documents.select("text", "lang").where("text is not null and lang is not null")
     different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
     sizes = different.groupBy("lang").count().collect()  # one row per language
     if not sizes:
-        raise ValueError("no labelled texts to learn a language from")
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     chosen = F.lit(False)
     for row in sizes:

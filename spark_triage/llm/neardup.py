@@ -173,12 +173,12 @@ def _links_between(shared: DataFrame, nodes: DataFrame, sets: DataFrame, roots:
     """Links (a, b) that join different components of one band, as many as connecting them takes.
 
     A pair is left out only if it is connected already or if its signatures
-    agree in fewer coordinates than four standard deviations below the wanted
+    agree in fewer coordinates than six standard deviations below the wanted
     similarity.  Bands with many or long documents are compared block by block,
     in as many tasks.
     """
     wanted = percent / 100
-    least = COORDINATES * wanted - 4 * math.sqrt(COORDINATES * wanted * (1 - wanted))
+    least = COORDINATES * wanted - 6 * math.sqrt(COORDINATES * wanted * (1 - wanted))
     members = shared.select("band", "node", "members", "shingles").join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
     open_bands = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))

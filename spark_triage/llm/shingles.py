@@ -9,12 +9,14 @@ none.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import xxhash
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 50_000
 
 
 class _WordHashes(dict):
@@ -22,7 +24,8 @@ class _WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= _CACHED_WORDS:
-            self.clear()
+            for old in list(islice(self, _CACHED_WORDS // 2)):
+                del self[old]
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 

@@ -30,7 +30,7 @@ from spark_triage.llm.suffixes import common_prefixes, suffix_array
 
 _ANCHOR = 32  # bytes
 _SEGMENT = 1 << 20  # strings looked at together, which bounds memory for long texts
-_SHARD = 1 << 21  # bytes whose suffixes are sorted together
+_SHARD = 1 << 19  # bytes whose suffixes are sorted together
 _BROADCAST_ROWS = 1_000_000
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _BETWEEN = b"\xff"  # in no UTF-8 text
@@ -166,9 +166,10 @@ def repeated_runs(documents: DataFrame, text: str = "text", length: int = 200, i
     spans = members.join(runs, ["anchor", "digest"]).select(
         "row", (F.col("first") + F.col("from")).alias("start"), (F.col("first") + F.col("to")).alias("end")
     )
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    marked = documents.withColumn("_row", row).join(spans.withColumnRenamed("row", "_row"), "_row", "left")
-    return marked.withColumn(into, joined(F.col("_spans"))).drop("_row", "_spans")
+    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # As one struct, so that no column of the documents clashes with those added here.
+    marked = documents.drop(into).select(F.struct("*").alias("document"), row.alias("row")).join(spans, "row", "left")
+    return marked.select("document.*", joined(F.col("spans")).alias(into))
 
 
 def joined(spans: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from spark_triage.llm import jobs, langid
@@ -29,8 +28,8 @@ def test_odd_texts(spark):
     assert [found[n].lang for n in range(7)] == ["und", "und", "und", "a", "b", "a", "und"]
     assert all(0 <= row.score <= 1 for row in found.values())
     assert [found[n].rejected for n in range(5)] == [True, True, True, False, False]
-    with pytest.raises(ValueError):
-        langid.train(labelled.limit(0))
+    untaught = langid.train(labelled.limit(0))
+    assert asked.select(langid.identify(F.col("text"), untaught, spark).alias("l")).distinct().first().l == ("und", 0.0, True)
 
 
 def test_held_out_accuracy(spark, data_root):

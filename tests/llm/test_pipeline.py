@@ -46,3 +46,9 @@ def test_stored_twice(spark):
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == expected
     docs = corpus_pipeline.cut_repeated_passages(spark, docs, "")
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == expected
+
+
+def test_no_documents(spark, data_root, tmp_path):
+    known = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    known.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

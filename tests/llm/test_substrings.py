@@ -35,9 +35,9 @@ def test_every_string(spark, monkeypatch, segment):
         parts = [" ".join(word() for _ in range(dice.randint(0, 80))) for _ in range(3)]
         texts.append("".join(p + dice.choice(["", *passages]) for p in parts))
     texts += [texts[-1], texts[-1][5:]]
-    table = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "n int, text string, row int")
+    table = spark.createDataFrame([(i, t, 1, 2, 3) for i, t in enumerate(texts)], "n int, text string, row int, _row int, spans int")
     marked = substrings.repeated_runs(table)
-    assert marked.columns == ["n", "text", "row", "repeats"]
+    assert marked.columns == ["n", "text", "row", "_row", "spans", "repeats"]
     rows = marked.withColumn("kept", substrings.without(F.col("text"), F.col("repeats"))).withColumn(
         "readable", substrings.without(F.col("text"), F.col("repeats"), characters=True).cast("string")
     ).orderBy("n").collect()
