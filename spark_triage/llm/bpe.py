@@ -23,6 +23,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ from spark_triage.config import ship_package
 
 _END = "\0"  # marks the end of a word inside labels; no symbol uses it
 _START = -1
-_CACHED_STRINGS = 500_000
-_CACHED_ARCS = 2_000_000
+_CACHED_STRINGS = 200_000
+_CACHED_ARCS = 300_000
 
 
 class MergeAutomaton:
@@ -122,7 +123,7 @@ class MergeAutomaton:
 
 
 class _Cache(dict):
-    """Results of ``make`` per word or chunk, emptied when full so that memory stays bounded."""
+    """Results of ``make`` per word or chunk; the older half goes when it is full, so that memory stays bounded."""
 
     def __init__(self, make):
         self._make = make
@@ -131,7 +132,8 @@ class _Cache(dict):
         value = self._make(chunk)
         if len(chunk) <= 64:
             if len(self) >= _CACHED_STRINGS:
-                self.clear()
+                for old in list(islice(self, len(self) // 2)):
+                    del self[old]
             self[chunk] = value
         return value
 
