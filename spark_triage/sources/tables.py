@@ -216,6 +216,11 @@ def write_store(collections: DataFrame, chunks: DataFrame, store: str) -> None:
     )
 
 
+def append_chunks(chunks: DataFrame, store: str) -> None:
+    """Add chunks to stored collections, whose other chunks stay as they are."""
+    chunks.select([f.name for f in CHUNK_SCHEMA.fields]).write.mode("append").partitionBy("collection_id").parquet(f"{store}/chunks")
+
+
 def read_store(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """(collections, chunks) of a store folder."""
     return (
