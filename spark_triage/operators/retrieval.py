@@ -9,10 +9,7 @@ of that block leave the task.  A final per-query top-k, which Spark limits
 before its shuffle, combines the blocks.  No task holds more than one block
 of each side, however large a collection is.
 
-Approximate search (for collections too large for that) assigns every
-chunk to its nearest of a set of centroids learnt by k-means, sends each
-query only to its ``probes`` nearest lists, and ranks those candidates
-exactly.
+For collections too large for that, ``chunkindex`` stores an index.
 """
 
 from __future__ import annotations
@@ -228,116 +225,3 @@ __all__ = [
     "usable_vector",
 ]
 
-
-def _unit(vec: Column) -> Column:
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.transform(vec, lambda x: x.cast("double") / norm)
-
-
-def _probe_lists(centers: np.ndarray, radius: np.ndarray, first: int, second_round: bool):
-    """mapInPandas body: the lists each query visits.  Round one: the
-    ``first`` lists with the nearest centroids.  Round two: every other list
-    whose best possible cosine (from the angle to its centroid minus its
-    radius) reaches the query's current k-th best, ``_kth`` (a cosine)."""
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            Q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-            Q /= np.maximum(np.linalg.norm(Q, axis=1, keepdims=True), 1e-300)
-            cos = np.clip(Q @ centers.T, -1.0, 1.0)
-            order = np.argsort(-cos, axis=1)
-            rows, lists = [], []
-            for i in range(len(pdf)):
-                if not second_round:
-                    chosen = order[i, :first]
-                else:
-                    theta = np.arccos(cos[i])
-                    bound = np.cos(np.maximum(theta - radius, 0.0))
-                    kth = pdf["_kth"].iloc[i]
-                    need = bound >= (kth - 1e-9 if kth == kth else -2.0)
-                    need[order[i, :first]] = False
-                    chosen = np.nonzero(need)[0]
-                rows.extend([i] * len(chosen))
-                lists.extend(int(j) for j in chosen)
-            if not rows:
-                continue
-            rep = pdf.iloc[rows].reset_index(drop=True)
-            rep["_list"] = np.asarray(lists, dtype="int32")
-            yield rep.drop(columns=["_kth"], errors="ignore")
-
-    return run
-
-
-def approximate_nearest(
-    queries: DataFrame,
-    chunks: DataFrame,
-    k: int = config.RETRIEVED_CHUNKS,
-    collection: str = "collection_id",
-    query_key: str = "query_id",
-    chunk_keys: list[str] | None = None,
-    exact_below: int = 5000,
-    probe_fraction: float = 0.1,
-    seed: int = 7,
-) -> DataFrame:
-    """Nearest chunks through an inverted-file index for large collections.
-
-    A collection with at least ``exact_below`` chunks is split into
-    ``sqrt(n)`` lists by k-means on unit vectors; each list keeps its angular
-    radius.  A query first visits the ``probe_fraction`` share of lists with
-    the nearest centroids.  It then visits every other list that could still
-    hold a chunk better than its current k-th best: the angle to the centroid
-    minus the radius bounds every member (triangle inequality on the
-    sphere).  Lists that cannot improve the result are skipped, so the answer
-    equals the exact one while the work shrinks with how clustered the
-    vectors are.  Smaller collections are searched exactly in one pass.  The
-    centroids sent to the query tasks are bounded by the list count.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    chunk_keys = chunk_keys or ["chunk_id"]
-    config.ship_package(queries.sparkSession)
-    counts = chunks.groupBy(collection).agg(F.count(F.lit(1)).alias("n")).collect()  # one row per collection
-    large = [(r[collection], r["n"]) for r in counts if r["n"] >= exact_below]
-    large_ids = [c for c, _ in large]
-    small_q = queries.where(~F.col(collection).isin(large_ids)) if large_ids else queries
-    small_c = chunks.where(~F.col(collection).isin(large_ids)) if large_ids else chunks
-    parts = [nearest(small_q, small_c, k=k, on=[collection], query_key=query_key, chunk_keys=chunk_keys)]
-    best_w = Window.partitionBy(query_key).orderBy(F.col("distance").asc(), *[F.col(c).asc() for c in chunk_keys])
-    for cid, n in large:
-        lists = max(2, int(np.ceil(np.sqrt(n))))
-        first = max(1, int(np.ceil(lists * probe_fraction)))
-        cc = chunks.where(F.col(collection) == cid).withColumn("_features", array_to_vector(_unit(F.col("embedding"))))
-        model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="_features", predictionCol="_list").fit(cc)
-        centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-        centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-        listed = config.checkpoint(model.transform(cc).drop("_features"))
-        center_col = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
-        member_cos = F.aggregate(
-            F.arrays_zip(_unit(F.col("embedding")).alias("u"), F.element_at(center_col, F.col("_list") + 1).alias("c")),
-            F.lit(0.0).cast("double"),
-            lambda acc, z: acc + z["u"] * z["c"],
-        )
-        low = listed.groupBy("_list").agg(F.min(member_cos).alias("_low")).collect()  # one row per list
-        radius = np.zeros(lists)
-        for r in low:
-            radius[r["_list"]] = float(np.arccos(np.clip(r["_low"], -1.0, 1.0)))
-        qc = queries.where(F.col(collection) == cid)
-        schema = T.StructType(qc.schema.fields + [T.StructField("_list", T.IntegerType())])
-        probed = qc.mapInPandas(_probe_lists(centers, radius, first, False), schema)
-        near = nearest(probed, listed, k=k, on=[collection, "_list"], query_key=query_key, chunk_keys=chunk_keys)
-        round_one = config.checkpoint(near.withColumn("rank", F.row_number().over(best_w)).where(F.col("rank") <= k))
-        kth = round_one.groupBy(query_key).agg(
-            F.when(F.count(F.lit(1)) >= k, 1.0 - F.max("distance")).alias("_kth")
-        )
-        rest = qc.join(kth, query_key, "left").withColumn("_kth", F.coalesce("_kth", F.lit(-2.0)))
-        probed2 = rest.mapInPandas(_probe_lists(centers, radius, first, True), schema)
-        round_two = nearest(probed2, listed, k=k, on=[collection, "_list"], query_key=query_key, chunk_keys=chunk_keys)
-        parts.append(round_one.unionByName(round_two))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # A query's lists were searched in separate blocks; keep its best k overall.
-    return out.withColumn("rank", F.row_number().over(best_w)).where(F.col("rank") <= k)

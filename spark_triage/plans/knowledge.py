@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from spark_triage import config
 from spark_triage.functions.text import DEFAULT_DIM, DEFAULT_EMBEDDER
-from spark_triage.operators import chunking, retrieval
+from spark_triage.operators import chunkindex, chunking, retrieval
 from spark_triage.sources import documents as D
 from spark_triage.sources import tables
 
@@ -204,16 +204,16 @@ def similarity_top_k(spark: SparkSession, tables_dir: str, k: int = config.RETRI
 
 
 def similarity_top_k_approx(
-    spark: SparkSession, tables_dir: str, k: int = config.RETRIEVED_CHUNKS, exact_below: int = 5000, probe_fraction: float = 0.1
+    spark: SparkSession, tables_dir: str, k: int = config.RETRIEVED_CHUNKS, index: str | None = None
 ) -> DataFrame:
-    """Nearest chunks through an inverted-file index with bound-based list
-    pruning for large collections (smaller ones are searched directly);
-    distances are exact."""
+    """The same through a stored index, which spares large collections most comparisons.
+
+    ``index`` names one that ``chunkindex.write_index`` wrote before; otherwise it is written first."""
     collections, chunks = _store_tables(spark, tables_dir)
-    queries = retrieval.servable(_requests(spark, tables_dir), collections)
-    return retrieval.approximate_nearest(
-        queries, retrieval.candidate_chunks(chunks, collections), k=k, exact_below=exact_below, probe_fraction=probe_fraction
-    ).select("query_id", "rank", "chunk_id", "distance")
+    if index is None:
+        index = config.run_folder(spark, "chunk-index")
+        chunkindex.write_index(retrieval.candidate_chunks(chunks, collections), index)
+    return chunkindex.search_index(spark, retrieval.servable(_requests(spark, tables_dir), collections), index, k=k)
 
 
 def retrieval_query_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spark_triage.functions.text import hashed_terms
-from spark_triage.operators import chunking, explain, retrieval
+from spark_triage.operators import chunkindex, chunking, explain, retrieval
 from spark_triage.plans import knowledge
 from spark_triage.sources import documents, tables
 
@@ -140,17 +140,25 @@ def test_nearest_equals_brute_force_with_ties_and_blocks(spark):
     assert [c for _, _, c in sorted(got[99])] == ["c000", "c900", "c901"]
 
 
-def test_index_search_equals_exact_search(spark):
+def test_index_search_equals_exact_search(spark, tmp_path):
     rng = np.random.default_rng(5)
     centers = rng.normal(size=(6, 16))
     vecs = np.concatenate([c + 0.2 * rng.normal(size=(50, 16)) for c in centers]).astype(np.float32)
-    chunks = [(f"c{i:03d}", "big", v.tolist()) for i, v in enumerate(vecs)]
-    queries = [(i, "big", (centers[i % 6] + 0.3 * rng.normal(size=16)).astype(np.float32).tolist()) for i in range(30)]
+    chunks = [(f"c{i:03d}", "big" if i % 9 else "small", v.tolist()) for i, v in enumerate(vecs)] + [("s1", "short", [1.0, 2.0]), ("s0", "short", [2.0, 4.0])]
+    queries = [(i, "big" if i % 4 else "small", (centers[i % 6] + 0.3 * rng.normal(size=16)).astype(np.float32).tolist()) for i in range(30)]
+    queries += [(90, "short", [1.0, 1.0]), (91, "none", [1.0, 1.0])]
     qdf = spark.createDataFrame(queries, "query_id long, collection_id string, embedding array<float>")
     cdf = spark.createDataFrame(chunks, "chunk_id string, collection_id string, embedding array<float>")
-    exact = sorted((r.query_id, r.rank, r.chunk_id) for r in retrieval.nearest(qdf, cdf, k=2).collect())
-    approx = sorted((r.query_id, r.rank, r.chunk_id) for r in retrieval.approximate_nearest(qdf, cdf, k=2, exact_below=10).collect())
-    assert approx == exact
+    chunkindex.write_index(cdf, str(tmp_path))
+    for k in (1, 2, 60):  # one index for several searches; the small collection has fewer than 60
+        exact = sorted((r.query_id, r.rank, r.chunk_id) for r in retrieval.nearest(qdf, cdf, k=k).collect())
+        assert sorted((r.query_id, r.rank, r.chunk_id) for r in chunkindex.search_index(spark, qdf, str(tmp_path), k=k).collect()) == exact
+
+
+def test_stored_collections_through_the_index(spark, sf001):
+    exact = {(r.query_id, r.rank): r.distance for r in knowledge.similarity_top_k(spark, sf001).collect()}
+    found = {(r.query_id, r.rank): r.distance for r in knowledge.similarity_top_k_approx(spark, sf001).collect()}
+    assert found.keys() == exact.keys() and all(abs(found[key] - exact[key]) < 1e-9 for key in exact)
 
 
 def test_matching_runbook_ranks_first_and_unrelated_still_returns_two(spark):
