@@ -7,6 +7,7 @@ functions take the models by name.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -120,3 +121,20 @@ def embedding_model_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables.write_store(*knowledge._store_tables(spark, tables_dir), store)
     change_model(spark, store, "trigrams-128", 128, trigram_counts)
     return search_texts(spark, store, knowledge._requests(spark, tables_dir), {"trigrams-128": trigram_counts})
+
+
+def publish_collection(spark: SparkSession, root: str, name: str, rows: DataFrame) -> None:
+    """Store a new version of a collection; readers switch to it in one step, once it is complete.
+
+    Whoever still reads the version before it is not disturbed."""
+    version = f"{root}/{uuid.uuid4().hex}"
+    knowledge.replace_collection(spark, version, name, rows)
+    published = spark.range(1).select(F.lit(name).alias("name"), F.lit(version).alias("path"), F.current_timestamp().alias("published"))
+    published.write.mode("append").parquet(f"{root}/versions")
+
+
+def published_collection(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest published version of a collection."""
+    versions = spark.read.parquet(f"{root}/versions").where(F.col("name") == name)
+    newest = versions.agg(F.max_by("path", "published")).first()[0]
+    return knowledge.read_collection(spark, newest, name)

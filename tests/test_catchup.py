@@ -104,6 +104,20 @@ def test_closed_windows_are_explained_with_their_context(spark, with_runbook):
     assert {r.context for r in new.collect()} == {"Upstream timeout: call the upstream team."}
 
 
+def test_runbooks_change_while_the_query_runs(spark, with_runbook, tmp_path):
+    """The burst covers three batches; the runbook is extended (made-up text) before the last of them."""
+    folder, rows, _ = with_runbook
+    spark.read.parquet(f"{folder}/log_records.parquet").write.parquet(str(tmp_path / "log_records.parquet"))
+    old, new = "Upstream timeout: call the upstream team.", "upstream timeout 0 upstream timeout 1 upstream timeout 2"
+    files = [(f"kb/{t:%Y}.md", t, len(text), bytearray(text.encode())) for t, text in [(dt.datetime(2024, 1, 1), old), (dt.datetime(2026, 1, 1), new)]]
+    spark.createDataFrame(files, "path string, modified_at timestamp, length long, content binary").write.parquet(str(tmp_path / "runbook_files.parquet"))
+    spikes = replay.micro_batch_alerts(rows).orderBy("batch_id").collect()
+    last = START + dt.timedelta(seconds=30 * spikes[-1].batch_id)
+    found = streams.stream_knowledge_refresh(spark, str(tmp_path), refreshed=last).orderBy("batch_id").collect()
+    assert [(r.batch_id, r.evidence) for r in found] == [(r.batch_id, r.evidence) for r in spikes]
+    assert [r.context for r in found] == [old] * (len(spikes) - 1) + [f"{new}\n\n{old}"]
+
+
 def test_a_later_call_reads_only_new_files(spark, tmp_path):
     folder = str(tmp_path / "log_records.parquet")
     record = lambda n: spark.createDataFrame([("t", 0, n, START, None, b"{}")], RECORD_SCHEMA).coalesce(1)
