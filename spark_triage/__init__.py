@@ -15,8 +15,8 @@ Layout:
   metrics, alert and vector-collection tables
 * ``operators``  the relational work: counts, error statistics, alert rule,
   evidence, chunking, nearest-neighbour search, context and generation
-* ``streaming``  the live processor (two streaming queries) and an arrival
-  replay that reproduces its output in one batch job
+* ``streaming``  the live processor (two streaming queries), also for a run
+  that has many trigger intervals to catch up on
 * ``plans``      ready-made jobs over a folder of input tables
 """
 

@@ -1 +1 @@
-"""The live processor and its arrival replay."""
+"""The live processor, and the same queries for many trigger intervals at once."""
