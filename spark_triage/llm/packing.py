@@ -12,6 +12,10 @@ the plan is made from that histogram, whose size depends on the capacity alone:
 
 The plan is a table of runs: pieces of one length and consecutive ranks lie at
 one offset in consecutive sequences.
+
+Pieces are counted by length while they are written.  A piece's rank is then its
+number in its own partition, plus the pieces of that length in earlier
+partitions, so the token ids are never shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql import functions as F
 from spark_triage.config import checkpoint, numbered
 from spark_triage.llm.bpe import packed_ids
 
-_LOTS = 64  # parts of each length that are numbered apart, since one length may be most of all pieces
+_BROADCAST_ROWS = 1_000_000  # counts by partition and length
 
 
 class _Sequences:
@@ -165,20 +169,25 @@ def _substitute(sequences: _Sequences, open_: list[tuple[int, int, int]], pieces
 
 
 def _cut(text: Column, tokenizer: Broadcast, capacity: int, end: int) -> Column:
-    """Array of a text's pieces: ``piece``, ``start``, ``length``, ``ids``."""
+    """Array of a text's pieces: ``piece``, ``start``, ``length``, ``nth`` (earlier ones of that length in the partition), ``ids``."""
     last = np.array([end], "<u4").tobytes()
 
-    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:array<int>>>")
+    @F.arrow_udf("array<struct<piece:int,start:long,length:long,nth:long,ids:array<int>>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = np.zeros(capacity + 1, np.int64)
         for texts in batches:
             rows = [packed_ids(text.as_py(), tokenizer) + last for text in texts]
             sizes = np.array([len(row) // 4 for row in rows], np.int64)
             pieces = -(-sizes // capacity)
             piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             length = np.minimum(np.repeat(sizes, pieces) - piece * capacity, capacity)
+            order = np.argsort(length, kind="stable")
+            nth = np.empty_like(length)
+            nth[order] = np.arange(len(length)) - np.searchsorted(length[order], length[order]) + seen[length[order]]
+            seen += np.bincount(length, minlength=capacity + 1)
             ids = pa.ListArray.from_arrays(_offsets(length), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-            columns = [pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(length), ids]
-            parts = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "ids"])
+            columns = [pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(length), pa.array(nth), ids]
+            parts = pa.StructArray.from_arrays(columns, ["piece", "start", "length", "nth", "ids"])
             yield pa.ListArray.from_arrays(_offsets(pieces), parts)
 
     return cut(text)
@@ -214,29 +223,21 @@ def pack(
     """
     spark = documents.sparkSession
     pieces = documents.select(F.col(key).alias("key"), F.inline(_cut(F.col(text), tokenizer, capacity, end)))
-    pieces = numbered(pieces.withColumn("digest", F.xxhash64("ids")), "row")
-    lot = Window.partitionBy("length", "lot").orderBy("key", "piece", "digest")
-    ranked = pieces.select("row", "key", "piece", "length", "digest")  # the ids stay where they are
-    ranked = ranked.withColumn("lot", F.pmod(F.xxhash64("key", "piece", "digest"), F.lit(_LOTS)))
-    ranked = checkpoint(ranked.select("row", "length", "lot", F.row_number().over(lot).cast("long").alias("rank")))
-
-    sizes = sorted(ranked.groupBy("length", "lot").count().collect())  # at most capacity x lots rows
-    counts: dict[int, int] = {}
-    before: dict[int, int] = {}
-    for length, part, n in sizes:
-        before[length * _LOTS + part] = counts.get(length, 0)
-        counts[length] = counts.get(length, 0) + n
+    pieces = numbered(pieces, "row").withColumn("part", F.shiftright("row", 33))
+    sizes = checkpoint(pieces.groupBy("length", "part").agg(F.count("*").alias("n")))
+    counts = dict(sizes.groupBy("length").agg(F.sum("n")).collect())  # at most one row for each length
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = F.broadcast(before) if sizes.count() <= _BROADCAST_ROWS else before
     runs = np.array(sorted(best_plan(counts, capacity)), np.int64).reshape(-1, 5)
-    shared = spark.sparkContext.broadcast((np.array(list(before)), np.array(list(before.values())), runs))
+    shared = spark.sparkContext.broadcast(runs)
     kind = pa.struct([("sequence_id", pa.int64()), ("offset", pa.int64())])
 
     @F.arrow_udf("sequence_id long, offset long")
-    def place(length: pa.Array, lot: pa.Array, rank: pa.Array) -> pa.Array:
-        lots, before, runs = shared.value
-        length = length.to_numpy()
-        rank = rank.to_numpy() - 1 + before[np.searchsorted(lots, length * _LOTS + lot.to_numpy())]
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        runs, length, rank = shared.value, length.to_numpy(), rank.to_numpy()
         run = runs[np.searchsorted(runs[:, 0] << 44 | runs[:, 1], length << 44 | rank, side="right") - 1]
         return pa.StructArray.from_arrays([pa.array(run[:, 3] + rank - run[:, 1]), pa.array(run[:, 4])], fields=list(kind))
 
-    placed = pieces.join(ranked.select("row", place("length", "lot", "rank").alias("at")), "row")
+    placed = pieces.join(before, ["length", "part"]).withColumn("at", place("length", F.col("nth") + F.col("before")))
     return placed.select(F.col("key").alias(key), "piece", "start", "length", "ids", "at.sequence_id", "at.offset")
