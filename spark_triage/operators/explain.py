@@ -58,6 +58,13 @@ def extractive_model() -> Callable[[list[str]], list[str]]:
     return lambda prompts: [answer(p) for p in prompts]
 
 
+def _failing(err: Exception) -> Callable[[list[str]], list[str]]:
+    def call(prompts: list[str]) -> list[str]:
+        raise err
+
+    return call
+
+
 def generate(
     df: DataFrame,
     model: ModelFactory = extractive_model,
@@ -67,14 +74,18 @@ def generate(
     batch_size: int = 8,
 ) -> DataFrame:
     """One row per input row: ``keep..., insight_text, error``.  Exactly one
-    of the two is non-null.  At most ``concurrency`` tasks call the model."""
+    of the two is non-null.  At most ``concurrency`` tasks call the model.  If it
+    cannot be built in a task, all rows of the task get that error."""
     keep = keep or [c for c in df.columns if c != prompt]
     fields = [df.schema[c] for c in keep]
     schema = T.StructType(fields + [T.StructField("insight_text", T.StringType()), T.StructField("error", T.StringType())])
     config.ship_package(df.sparkSession)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fn = model()
+        try:
+            fn = model()
+        except Exception as err:
+            fn = _failing(err)
         for pdf in batches:
             texts, errors = [], []
             prompts = pdf[prompt].tolist()
