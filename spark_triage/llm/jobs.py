@@ -71,8 +71,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier place has; only lines without a word may repeat."""
-    return lines.drop_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), least_words=1)
+    """Every document without the lines and sentences that earlier places have, where 20 words or more repeat in a row."""
+    return lines.drop_repeated_lines(_documents(spark, tables_dir).select("doc_id", "text"), least_words=20)
 
 
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
