@@ -34,6 +34,7 @@ from spark_triage.config import checkpoint, numbered
 from spark_triage.llm.bpe import packed_ids
 
 _BROADCAST_ROWS = 1_000_000  # counts by partition and length
+_TEXTS = 500  # texts whose token ids a worker holds at once
 
 
 class _Sequences:
@@ -175,7 +176,7 @@ def _cut(text: Column, tokenizer: Broadcast, capacity: int, end: int) -> Column:
     @F.arrow_udf("array<struct<piece:int,start:long,length:long,nth:long,ids:array<int>>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         seen = np.zeros(capacity + 1, np.int64)
-        for texts in batches:
+        for texts in (batch.slice(first, _TEXTS) for batch in batches for first in range(0, len(batch), _TEXTS)):
             rows = [packed_ids(text.as_py(), tokenizer) + last for text in texts]
             sizes = np.array([len(row) // 4 for row in rows], np.int64)
             pieces = -(-sizes // capacity)
