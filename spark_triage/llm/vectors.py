@@ -5,8 +5,10 @@ and take all decisions on the original vectors in double precision.  The vectors
 are dealt out in blocks of bounded size; what a task returns for a vector is its
 best neighbours or its number of links, never pairs of all rows.
 
-Vectors that are null, zero, of another length than most, or that hold null or
-non-finite components take no part.
+Only vectors of one length are compared with each other.  The codes are learned
+for the commonest length; the others, if any, are compared exactly, also block by
+block.  Vectors that are null, zero or hold null or non-finite components take no
+part.
 """
 
 from __future__ import annotations
@@ -30,9 +32,10 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, number) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows."""
     parts = [chunk.flatten().to_numpy(zero_copy_only=False) for chunk in column.chunks if len(chunk)]
-    return np.concatenate([np.empty(0), *parts]).reshape(-1, width)
+    return np.concatenate([np.empty(0), *parts]).reshape(len(column), -1) if len(column) else np.empty((0, 0))
 
 
 def _prepared(vectors: DataFrame, key: str, vector: str, *others: Column) -> tuple[DataFrame, int, int]:
@@ -41,7 +44,7 @@ def _prepared(vectors: DataFrame, key: str, vector: str, *others: Column) -> tup
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), *others)
     rows = rows.where(_usable(F.col("v")))
     sizes = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return (rows.where(F.size("v") == sizes[0]), sizes[0], sizes[1]) if sizes else (rows, 0, 0)
+    return (rows, sizes[0], sizes[1]) if sizes else (rows, 0, 0)
 
 
 def _sample(rows: DataFrame, count: int, size: int) -> np.ndarray:
@@ -65,8 +68,9 @@ def nearest(
     schema = "query_id long, rank int, vec_id long, score double"
     if not count:
         return vectors.sparkSession.createDataFrame([], schema)
-    longest = rows.agg(F.max(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))).first()[0]
-    known = _sample(rows, count, sample)
+    common = rows.where(F.size("v") == width)
+    longest = common.agg(F.max(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))).first()[0]
+    known = _sample(common, count, sample)
     # One more dimension gives all candidates the same norm; then the largest product is the smallest angle.
     extended = lambda v: np.column_stack([v, np.sqrt(np.maximum(longest - (v * v).sum(axis=1), 0))])
     asked = lambda v: np.column_stack([v, np.zeros(len(v))])
@@ -75,19 +79,22 @@ def nearest(
     shared = vectors.sparkSession.sparkContext.broadcast(rotation)
 
     blocks = -(-count // _BLOCK)
-    stored = rows.select("id", "v", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
-    asking = rows.where("asks").select("id", "v", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(-(-blocks // 20))).alias("part"))
+    rows = rows.withColumn("width", F.size("v"))
+    stored = rows.select("id", "v", "width", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    asking = rows.where("asks").select("id", "v", "width", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(-(-blocks // 20))).alias("part"))
     parts = F.explode(F.sequence(F.lit(0), F.lit(-(-blocks // 20) - 1)))
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        a, b = _matrix(left["v"], width), _matrix(right["v"], width)
+        a, b = _matrix(left["v"]), _matrix(right["v"])
         ask, ids = left["id"].to_numpy(), right["id"].to_numpy()
         found: list[tuple] = []
         if len(a) and len(b):
-            index = MultiIndex(codes(extended(b), shared.value))
-            for i, code in enumerate(codes(asked(a), shared.value)):
-                near = index.within(code, radius)
+            coded = a.shape[1] == width
+            index = MultiIndex(codes(extended(b), shared.value)) if coded else None
+            asking_codes = codes(asked(a), shared.value) if coded else None
+            for i in range(len(a)):
+                near = index.within(asking_codes[i], radius) if coded else np.arange(len(b))
                 near = near[ids[near] != ask[i]]
                 if len(near) < k:  # too few within the radius: all rows of the block
                     near = np.flatnonzero(ids != ask[i])
@@ -98,7 +105,8 @@ def nearest(
         types = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["query_id", "vec_id", "score"])
 
-    best = asking.groupBy("block", "part").cogroup(stored.withColumn("part", parts).groupBy("block", "part"))
+    groups = ["width", "block", "part"]
+    best = asking.groupBy(*groups).cogroup(stored.withColumn("part", parts).groupBy(*groups))
     best = best.applyInArrow(search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -128,11 +136,11 @@ def near_copies(
     """
     rows, width, count = _prepared(vectors.where(F.col(label).isNotNull()), key, vector, F.col(label).alias("label"))
     node = F.xxhash64(F.col(label), F.transform(F.col(vector).cast("array<double>"), lambda x: x + F.lit(0.0)))
-    result = vectors.select(F.col(key).alias("id"), node.alias("node"), F.col(label).alias("label"), _usable(F.col(vector).cast("array<double>")).alias("usable"), F.size(vector).alias("size"))
-    result = result.withColumn("node", F.when(F.col("usable") & (F.col("size") == width) & F.col("label").isNotNull(), F.col("node")))
+    result = vectors.select(F.col(key).alias("id"), node.alias("node"), F.col(label).alias("label"), _usable(F.col(vector).cast("array<double>")).alias("usable"))
+    result = result.withColumn("node", F.when(F.col("usable") & F.col("label").isNotNull(), F.col("node")))
     if not count:
         return result.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    known = _sample(rows, count, sample)
+    known = _sample(rows.where(F.size("v") == width), count, sample)
     rotation = learn_rotation(known / np.linalg.norm(known, axis=1, keepdims=True), 64)
     # Expected number of differing bits at that angle, and six standard deviations.
     share = np.arccos(cosine) / np.pi
@@ -141,20 +149,22 @@ def near_copies(
 
     rows = rows.withColumn("node", F.xxhash64("label", F.transform("v", lambda x: x + F.lit(0.0))))
     nodes = checkpoint(rows.groupBy("label", "node").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v")))
+    nodes = nodes.withColumn("width", F.size("v"))
     blocks = nodes.groupBy("label").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     dealt = nodes.join(blocks, "label").withColumn("own", F.pmod("node", "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
     def link(group: pa.Table) -> pa.Table:
-        v = _matrix(group["v"], width)
+        v = _matrix(group["v"])
         v /= np.linalg.norm(v, axis=1, keepdims=True)
         names, copies, own = (group[c].to_numpy() for c in ("node", "copies", "own"))
         across = group["low"][0].as_py() != group["high"][0].as_py()
-        coded = codes(v, shared.value)
-        index, links, root = MultiIndex(coded), np.zeros(len(v), np.int64), np.arange(len(v))
-        for i, code in enumerate(coded):
-            near = index.within(code, radius)
+        coded = codes(v, shared.value) if v.shape[1] == width else None
+        index = None if coded is None else MultiIndex(coded)
+        links, root = np.zeros(len(v), np.int64), np.arange(len(v))
+        for i in range(len(v)):
+            near = np.arange(len(v)) if index is None else index.within(coded[i], radius)
             near = near[(near != i) & ((own[near] != own[i]) | (not across))]
             near = near[np.einsum("ij,j->i", v[near], v[i]) >= cosine]
             links[i] = copies[near].sum()
@@ -165,10 +175,10 @@ def near_copies(
         linked = np.flatnonzero(links)
         return pa.table({"node": names[linked], "links": links[linked], "root": names[root[linked]]})
 
-    found = checkpoint(dealt.groupBy("label", "low", "high").applyInArrow(link, "node long, links long, root long"))
+    found = checkpoint(dealt.groupBy("label", "width", "low", "high").applyInArrow(link, "node long, links long, root long"))
     roots = connected(found.select("node", "root"), "node", "root")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = nodes.drop("v").join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nodes = nodes.drop("v", "width").join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = nodes.groupBy("root").agg(F.min("id").alias("component_id"))
     nodes = nodes.join(least, "root").select(
         "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
