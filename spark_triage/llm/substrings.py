@@ -135,10 +135,38 @@ def repeated_runs(documents: DataFrame, text: str = "text", length: int = 200, i
 
     ``into`` is an array of ``(start, end)`` offsets into the UTF-8 bytes, in
     order and apart from each other; it is empty for null and short texts and
-    for texts without repeats, and replaces a column of that name.  Every row
+    for texts without repeats, and replaces a column of that name.  ``length`` is
+    at least 32.  Every row
     counts as a text of its own, also where rows repeat, and all occurrences of
     a string are reported, the first included.
     """
+    marked = _marked(documents.drop(into), text, length)
+    return marked.select("document.*", joined(F.col("spans")).alias(into))
+
+
+def without_repeated_runs(documents: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+    """``documents`` with ``text`` cut down to what is outside the runs of ``repeated_runs``.
+
+    A character that a run covers only in part goes as a whole.  Texts without
+    repeats, null ones included, stay as they are.
+    """
+    marked = _marked(documents, text, length)
+    whole, found = F.col("document")[text], F.col("spans").isNotNull()
+
+    @F.arrow_udf("string")
+    def keep(texts: pa.Array, batch: pa.Array) -> pa.Array:
+        rows = (b"".join(_outside(text.as_py(), _runs(spans.as_py()), True)) for text, spans in zip(texts, batch, strict=True))
+        return pa.array([row.decode() for row in rows], pa.string())
+
+    marked = marked.withColumn("kept", keep(F.when(found, whole), F.col("spans")))
+    kept = F.when(found, F.col("kept")).otherwise(whole).alias(text)
+    return marked.select(*(kept if name == text else F.col("document")[name].alias(name) for name in documents.columns))
+
+
+def _marked(documents: DataFrame, text: str, length: int) -> DataFrame:
+    """``document`` (a struct of all columns) and the ``spans`` of repeated strings in it, unordered, null if none."""
+    if length < _ANCHOR:
+        raise ValueError(f"length must be at least {_ANCHOR} bytes")
     ship_package(documents.sparkSession)
     row = F.xxhash64(F.col(text), F.lit(1))
     texts = documents.select(F.col(text).alias("text"), row.alias("row"))
@@ -168,8 +196,27 @@ def repeated_runs(documents: DataFrame, text: str = "text", length: int = 200, i
     )
     spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     # As one struct, so that no column of the documents clashes with those added here.
-    marked = documents.drop(into).select(F.struct("*").alias("document"), row.alias("row")).join(spans, "row", "left")
-    return marked.select("document.*", joined(F.col("spans")).alias(into))
+    return documents.select(F.struct("*").alias("document"), row.alias("row")).join(spans, "row", "left")
+
+
+def _runs(spans: list[dict[str, int]] | None) -> list[dict[str, int]]:
+    runs: list[dict[str, int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+        if runs and start <= runs[-1]["end"]:
+            runs[-1]["end"] = max(end, runs[-1]["end"])
+        else:
+            runs.append({"start": start, "end": end})
+    return runs
+
+
+def _outside(text: str | None, runs: list[dict[str, int]], characters: bool) -> list[bytes]:
+    """The parts of the text's UTF-8 bytes between ``runs``, with ``characters`` only whole characters."""
+    data, parts, position = (text or "").encode("utf-8", "surrogatepass"), [], 0
+    for run in runs:
+        parts.append(data[position : run["start"]])
+        position = run["end"]
+    parts.append(data[position:])
+    return [part.decode("utf-8", "ignore").encode() for part in parts] if characters else parts
 
 
 def joined(spans: Column) -> Column:
@@ -178,16 +225,7 @@ def joined(spans: Column) -> Column:
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def join(batch: pa.Array) -> pa.Array:
-        rows = []
-        for spans in batch:
-            runs: list[dict] = []
-            for start, end in sorted((s["start"], s["end"]) for s in spans.as_py() or []):
-                if runs and start <= runs[-1]["end"]:
-                    runs[-1]["end"] = max(end, runs[-1]["end"])
-                else:
-                    runs.append({"start": start, "end": end})
-            rows.append(runs)
-        return pa.array(rows, kind)
+        return pa.array([_runs(spans.as_py()) for spans in batch], kind)
 
     return join(spans)
 
@@ -201,16 +239,7 @@ def without(text: Column, runs: Column, characters: bool = False) -> Column:
 
     @F.arrow_udf("binary")
     def keep(texts: pa.Array, batch: pa.Array) -> pa.Array:
-        rows = []
-        for text, runs in zip(texts, batch, strict=True):
-            data, parts, position = (text.as_py() or "").encode("utf-8", "surrogatepass"), [], 0
-            for run in runs.as_py() or []:
-                parts.append(data[position : run["start"]])
-                position = run["end"]
-            parts.append(data[position:])
-            if characters:
-                parts = [part.decode("utf-8", "ignore").encode() for part in parts]
-            rows.append(b"".join(parts))
-        return pa.array(rows, pa.binary())
+        rows = (_outside(text.as_py(), runs.as_py() or [], characters) for text, runs in zip(texts, batch, strict=True))
+        return pa.array([b"".join(row) for row in rows], pa.binary())
 
     return keep(text, runs)

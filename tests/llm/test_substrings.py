@@ -45,3 +45,21 @@ def test_every_string(spark, monkeypatch, segment):
     assert all(r.readable is not None and "�" not in r.readable for r in rows)
     assert all(a.end < b.start for r in rows for a, b in zip(r.repeats, r.repeats[1:]))
     assert substrings.repeated_runs(table.limit(0)).count() == 0
+
+
+def test_texts_without_repeated_runs(spark):
+    passage = "é" + "".join(chr(97 + i * i % 26) for i in range(70))
+    texts = [(1, f"one {passage} end", "a"), (2, f"{passage} two", "b"), (3, "è" + passage[1:], "c"), (4, "short", "d"), (5, None, "e"), (6, "", "f")]
+    table = spark.createDataFrame(texts, "doc_id long, text string, spans string")
+    marked = substrings.repeated_runs(table, length=40)
+    expected = {
+        r.doc_id: None if r.text is None else r.kept.decode()
+        for r in marked.withColumn("kept", substrings.without(marked.text, marked.repeats, characters=True)).collect()
+    }
+    found = substrings.without_repeated_runs(table, length=40).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+    assert {r.doc_id: r.spans for r in found} == {i: extra for i, _, extra in texts}
+    assert expected[2] == "two" and expected[4] == "short"
+    assert substrings.without_repeated_runs(table.limit(0)).count() == 0
+    with pytest.raises(ValueError, match="at least 32"):
+        substrings.repeated_runs(table, length=20)
