@@ -36,12 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut every 200-byte string that occurs more than once; documents with no text left go."""
-    marked = substrings.repeated_runs(docs, into="_repeats")
-    kept = substrings.without(F.col("text"), F.col("_repeats"), characters=True).cast("string")
-    changed = F.size("_repeats") > 0
-    marked = marked.withColumn("_kept", F.when(changed, kept).otherwise(F.col("text"))).where("trim(_kept) != ''")
-    sizes = F.when(changed, F.length("_kept")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return marked.withColumns({"n_chars": sizes, "text": F.col("_kept")}).select(docs.columns)
+    kept = substrings.without_repeated_runs(docs.withColumn("_before", F.length("text"))).where("trim(text) != ''")
+    size = F.length("text")
+    sizes = F.when(size == F.col("_before"), F.col("n_chars")).otherwise(size).cast(docs.schema["n_chars"].dataType)
+    return kept.withColumn("n_chars", sizes).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
