@@ -2,11 +2,12 @@
 
 The chunks are split into lists around centres, about as many as the square root
 of their number.  A list also records its radius, the widest angle between its
-centre and a member.  A query first visits the lists with the nearest centres.
-After that it visits every other list that could still hold a chunk better than
-its current k-th best: no member can be nearer than the angle to the centre less
-the radius.  So the answer equals that of the exact search; how many lists are
-skipped depends on how clustered the vectors are.
+centre and a member.  For a search, near lists stand together on shelves, so that
+a query is sent to a few shelves and not to each list.  It first visits the shelves
+with the nearest centres.  After that it visits every shelf with a list that could
+hold a chunk as near as its current k-th best: no member can be nearer than the angle
+to the centre less the radius.  So the answer equals that of the exact search; how
+many shelves are skipped depends on how clustered the vectors are.
 
 The index is two Parquet tables: ``members``, partitioned by list, and ``lists``.
 It is written once and serves any number of searches.
@@ -20,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,13 @@ MOST_LISTS = 4096  # for one vector length, so that the centres stay small enoug
 _LISTS = "size int, list int, centre array<double>, radius double"
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller parts, since each row is compared with all centres."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _unit(vectors: pd.Series) -> np.ndarray:
     stacked = np.stack([np.asarray(v, np.float64) for v in vectors])
     return stacked / np.linalg.norm(stacked, axis=1, keepdims=True)
@@ -65,10 +73,9 @@ def write_index(chunks: DataFrame, path: str, seed: int = 7) -> None:
         centres = _centres(own, row["count"], seed)
 
         def assign(batches: Iterator[pd.DataFrame], centres: np.ndarray = centres) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    angles = _angles(batch["embedding"], centres)
-                    yield batch.assign(list=angles.argmin(axis=1).astype("int32"), angle=angles.min(axis=1))
+            for batch in _slices(batches):
+                angles = _angles(batch["embedding"], centres)
+                yield batch.assign(list=angles.argmin(axis=1).astype("int32"), angle=angles.min(axis=1))
 
         members = own.mapInPandas(assign, schema)
         members.repartition("list").write.mode("append").partitionBy("size", "list").parquet(f"{path}/members")
@@ -79,21 +86,30 @@ def write_index(chunks: DataFrame, path: str, seed: int = 7) -> None:
         lists.write.mode("append").parquet(f"{path}/lists")
 
 
-def _visits(centres: np.ndarray, radii: np.ndarray, names: np.ndarray, first: int):
-    """For each query the nearest ``first`` lists, or, once it has ``kth``, all others that could better it."""
+def _shelves(centres: np.ndarray) -> np.ndarray:
+    """The shelf of each list: about as many as the square root of the number of lists, near lists together."""
+    count = int(np.ceil(np.sqrt(len(centres))))
+    return (centres @ centres[:count].T).argmax(axis=1).astype("int32")
+
+
+def _visits(centres: np.ndarray, radii: np.ndarray, shelves: np.ndarray, first: int):
+    """For each query the shelves with its nearest ``first`` lists, or, if a distance ``kth`` is given, all
+    shelves with a list that could hold a chunk as near."""
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _slices(batches):
             angles = _angles(batch["embedding"], centres)
-            early = np.zeros(angles.shape, bool)
-            np.put_along_axis(early, np.argsort(angles, axis=1, kind="stable")[:, :first], True, axis=1)
             if "kth" in batch:
                 best = np.arccos(np.clip(1 - batch["kth"].fillna(2).to_numpy(), -1, 1))
-                early = ~early & (angles - radii <= best[:, None] + 1e-7)
-            query, chosen = np.nonzero(early)
-            yield batch.drop(columns="kth", errors="ignore").iloc[query].assign(list=names[chosen])
+                lists = angles - radii <= best[:, None] + 1e-7
+            else:
+                lists = np.zeros(angles.shape, bool)
+                np.put_along_axis(lists, np.argsort(angles, axis=1, kind="stable")[:, :first], True, axis=1)
+            chosen = np.zeros((len(batch), shelves.max() + 1), bool)
+            query, found = np.nonzero(lists)
+            chosen[query, shelves[found]] = True
+            query, shelf = np.nonzero(chosen)
+            yield batch.drop(columns="kth", errors="ignore").iloc[query].assign(shelf=shelf.astype("int32"))
 
     return choose
 
@@ -102,24 +118,23 @@ def search_index(spark: SparkSession, queries: DataFrame, path: str, k: int = co
     """The ``k`` nearest chunks of each query (``query_id, collection_id, embedding``) within its collection:
     ``query_id, rank, chunk_id, distance``.
 
-    ``first`` is the share of the lists that a query visits before the others are ruled out."""
+    ``first`` is the share of the shelves that a query visits before the others are ruled out."""
     config.ship_package(spark)
     queries = config.checkpoint(queries.select("query_id", "collection_id", "embedding"))
-    visit = T.StructType([*queries.schema.fields, T.StructField("list", T.IntegerType())])
-    order = Window.partitionBy("query_id").orderBy("distance", "chunk_id")
-    best = lambda hits: hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    visit = T.StructType([*queries.schema.fields, T.StructField("shelf", T.IntegerType())])
     found = spark.createDataFrame([], T.StructType([
         queries.schema["query_id"], T.StructField("rank", T.IntegerType()), T.StructField("chunk_id", T.StringType()), T.StructField("distance", T.DoubleType())
     ]))
     lists = spark.read.schema(_LISTS).parquet(f"{path}/lists").orderBy("size", "list").toPandas()  # at most MOST_LISTS for a length
     for size, own in lists.groupby("size"):
-        names = own["list"].to_numpy("int32")
-        choose = _visits(np.stack(own["centre"]), own["radius"].to_numpy(), names, max(1, int(np.ceil(first * len(own)))))
-        members = spark.read.parquet(f"{path}/members").where(F.col("size") == int(size))
+        centres = np.stack(own["centre"])
+        shelves = _shelves(centres)
+        choose = _visits(centres, own["radius"].to_numpy(), shelves, max(1, int(np.ceil(first * (shelves.max() + 1)))))
+        places = spark.createDataFrame(list(zip(own["list"].tolist(), shelves.tolist(), strict=True)), "list int, shelf int")
+        members = spark.read.parquet(f"{path}/members").where(F.col("size") == int(size)).join(F.broadcast(places), "list")
         asked = queries.where(F.size("embedding") == int(size))
-        near = nearest(asked.mapInPandas(choose, visit), members, k=k, on=["collection_id", "list"])
-        near = config.checkpoint(best(near))
-        kth = near.groupBy("query_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("kth"))
-        others = asked.join(kth, "query_id", "left").mapInPandas(choose, visit)
-        found = found.unionByName(near).unionByName(nearest(others, members, k=k, on=["collection_id", "list"]))
-    return best(found).select("query_id", "rank", "chunk_id", "distance")
+        near = nearest(asked.mapInPandas(choose, visit), members, k=k, on=["collection_id", "shelf"])
+        kth = near.where(F.col("rank") == k).select("query_id", F.col("distance").alias("kth"))
+        others = asked.join(config.checkpoint(kth), "query_id", "left").mapInPandas(choose, visit)
+        found = found.unionByName(nearest(others, members, k=k, on=["collection_id", "shelf"]))
+    return found

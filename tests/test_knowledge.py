@@ -6,6 +6,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -155,6 +156,17 @@ def test_index_search_equals_exact_search(spark, tmp_path):
         assert sorted((r.query_id, r.rank, r.chunk_id) for r in chunkindex.search_index(spark, qdf, str(tmp_path), k=k).collect()) == exact
 
 
+def test_index_search_sends_a_query_to_few_shelves():
+    centres = np.random.default_rng(3).normal(size=(400, 16))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    choose = chunkindex._visits(centres, np.full(400, 3.0), chunkindex._shelves(centres), 2)
+    asked = pd.DataFrame({"query_id": range(1000), "embedding": list(np.tile(centres[:10], (100, 1)))})
+    assert all(len(part) <= 2 * 500 for part in choose([asked]))
+    everywhere = list(choose([asked.assign(kth=1.0)]))  # no list can be ruled out
+    assert max(map(len, everywhere)) <= 20 * 500
+    assert set(pd.concat(everywhere).groupby("query_id")["shelf"].nunique()) == {len(set(chunkindex._shelves(centres)))}
+
+
 def test_stored_collections_through_the_index(spark, sf001):
     exact = {(r.query_id, r.rank): r.distance for r in knowledge.similarity_top_k(spark, sf001).collect()}
     found = {(r.query_id, r.rank): r.distance for r in knowledge.similarity_top_k_approx(spark, sf001).collect()}
