@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spark_triage.functions.text import hashed_terms
 from spark_triage.operators import chunkindex, chunking, explain, retrieval
@@ -167,6 +169,20 @@ def test_index_search_sends_a_query_to_few_shelves():
     assert set(pd.concat(everywhere).groupby("query_id")["shelf"].nunique()) == {len(set(chunkindex._shelves(centres)))}
 
 
+def test_a_block_of_many_queries_needs_little_memory(spark):
+    dice = np.random.default_rng(2)
+    schema = T.StructType.fromDDL("query_id long, chunk_id string, distance double")
+    topk = retrieval._block_topk(2, "query_id", ["chunk_id"], "_qv", "_cv", schema)
+    asked = pd.DataFrame({"query_id": range(1000), "_qv": list(dice.normal(size=(1000, 8)))})
+    chunks = pd.DataFrame({"chunk_id": [f"c{i}" for i in range(10_000)], "_cv": list(dice.normal(size=(10_000, 8)))})
+    tracemalloc.start()
+    try:
+        assert len(topk(asked, chunks)) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 20_000_000  # all distances would take 80 MB
+    finally:
+        tracemalloc.stop()
+
+
 def test_stored_collections_through_the_index(spark, sf001):
     exact = {(r.query_id, r.rank): r.distance for r in knowledge.similarity_top_k(spark, sf001).collect()}
     found = {(r.query_id, r.rank): r.distance for r in knowledge.similarity_top_k_approx(spark, sf001).collect()}
