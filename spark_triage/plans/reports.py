@@ -73,13 +73,14 @@ def customer_visits(spark: SparkSession, tables_dir: str, pause: int = 30 * MINU
 
     The requests of one customer are joined hour by hour first, so that a
     customer with a large share of the traffic is spread over many tasks."""
-    rows = L.unique_records(log_plans._landed(spark, tables_dir).where("user_id is not null and event_time is not null").select(
+    # Before the copies are dropped, this condition would have each row's time parsed a second time.
+    rows = L.unique_records(log_plans._landed(spark, tables_dir).select(
         *L.RECORD_KEY,
         "user_id",
         "event_time",
         detect.is_error().cast("int").alias("failed"),
         F.coalesce(F.col("event_type").isin("checkout_page", "payment_status"), F.lit(False)).alias("reached_checkout"),
-    ))
+    )).where("user_id is not null and event_time is not null")
     moments = rows.groupBy("user_id", F.col("event_time").alias("start")).agg(
         F.count("*").alias("request_count"), F.sum("failed").alias("error_count"), F.max("reached_checkout").alias("reached_checkout")
     )

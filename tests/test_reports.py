@@ -57,3 +57,8 @@ def test_model_without_history(spark):
     windows = spark.sql("select timestamp'2026-01-01 10:00:00' window_start, 4L total_count, 4L error_count")
     model = baseline.train(windows.limit(0))
     assert model.count() == 0 and baseline.score(windows, model).first().anomaly_score > 0
+
+
+def test_visits_parse_each_time_once(spark, sf001):
+    parsers = lambda rows: rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace")
+    assert 0 < parsers(reports.customer_visits(spark, sf001)) <= parsers(logs._landed(spark, sf001).select("event_time"))
