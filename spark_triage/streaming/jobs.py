@@ -308,9 +308,11 @@ def start_pipeline(
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
     """Wait until one query stops or fails, then stop the others and raise
-    the failure, if any."""
+    the failure, if any.  Other queries of the session play no part, whether
+    they run or ended earlier."""
     try:
-        spark.streams.awaitAnyTermination()
+        while all(q.isActive for q in queries):
+            time.sleep(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
