@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,12 @@ def test_texts_without_repeated_runs(spark):
     assert substrings.without_repeated_runs(table.limit(0)).count() == 0
     with pytest.raises(ValueError, match="at least 32"):
         substrings.repeated_runs(table, length=20)
+
+
+def test_pieces_are_held_for_few_texts_at_a_time(monkeypatch):
+    found = []
+    monkeypatch.setattr(substrings.F, "arrow_udf", lambda kind: lambda cut: found.append(cut) or (lambda text: None))
+    substrings._pieces(None, 200)
+    parts = list(found[0](iter([pa.array(["ab" * 150] * 1200)])))
+    assert [len(part) for part in parts] == [500, 500, 200]
+    assert len({str(pieces) for part in parts for pieces in part}) == 1
