@@ -42,6 +42,20 @@ def test_jobs_give_what_short_triggers_would(spark, history):
     assert rows_of(alerts) == rows_of(replay.window_alerts(rows), alerts.columns) != Counter()
 
 
+def test_a_few_tasks_list_a_table_of_many_partitions(spark, tmp_path):
+    path, context = str(tmp_path / "table"), spark.sparkContext
+    spark.range(80).withColumn("part", F.col("id")).coalesce(1).write.partitionBy("part").parquet(path)
+    context.setJobGroup("listing", "list the table")
+    try:
+        stored = tables.read_or_empty(spark, path, "id long, part long")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism < 80
+    assert stored.count() == 80
+
+
 def test_a_micro_batch_cut_short_is_redone(spark, history, tmp_path):
     """The sink fails once after it has written; the restarted query counts nothing twice."""
     folder, rows = history
