@@ -42,6 +42,13 @@ def test_jobs_give_what_short_triggers_would(spark, history):
     assert rows_of(alerts) == rows_of(replay.window_alerts(rows), alerts.columns) != Counter()
 
 
+def test_the_metrics_table_is_listed_once(spark, history, monkeypatch):
+    read, found = tables.read_or_empty, []
+    monkeypatch.setattr(tables, "read_or_empty", lambda spark, path, schema: found.append(path) or read(spark, path, schema))
+    streams.stream_metrics_to_table(spark, history[0])
+    assert sum(path.endswith("/table") for path in found) == 1
+
+
 def test_a_few_tasks_list_a_table_of_many_partitions(spark, tmp_path):
     path, context = str(tmp_path / "table"), spark.sparkContext
     spark.range(80).withColumn("part", F.col("id")).coalesce(1).write.partitionBy("part").parquet(path)
