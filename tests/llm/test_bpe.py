@@ -54,6 +54,24 @@ def test_every_character_alone(own, library):
         assert ids_of(own, text) == library.encode(text, add_special_tokens=False).ids, hex(start)
 
 
+def test_a_latin_word_is_walked_once_whatever_surrounds_it(own, library):
+    dice, letters = random.Random(6), [chr(c) for c in range(9, 0x180)]
+    texts = ["(Étréreou) étréreou.\nÉTRÉREOU's 漢字\n\tétréreou!", *ODD, *("".join(dice.choices(letters, k=40)) for _ in range(3000))]
+    for text in texts:
+        found = [i for unit in own.splitter.units(text) for i in own.encode_chunk(unit)]
+        assert found == library.encode(text, add_special_tokens=False).ids, text
+    assert own.splitter.units("(Étréreou) étréreou.") == ["(", "étréreou", ")", "étréreou", "."]
+
+
+def test_the_cache_keeps_what_is_asked_for_again(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_STRINGS", 10)
+    made = []
+    cache = bpe.Cache(lambda word: made.append(word) or word)
+    for i in range(100):
+        assert (cache["often"], cache[str(i)]) == ("often", str(i))
+    assert made.count("often") == 1 and len(cache) + len(cache._older) <= 10
+
+
 def test_columns(spark, library):
     tokenizer = bpe.load_tokenizer(spark, PATH)
     texts = [None, *ODD, ODD[2]]
